@@ -21,11 +21,14 @@ def strip_ws(c: Column) -> Column:
 
 
 def flag_count(names: list[str]) -> Column:
-    """Sum of 0/1 flag columns; one null flag makes the sum null."""
-    total = None
-    for n in names:
-        total = col(n) if total is None else total + col(n)
-    return total if total is not None else F.lit(None).cast("int")
+    """Sum of 0/1 flag columns; one null flag makes the sum null.
+
+    Built as one ``aggregate`` over an array rather than a chain of additions,
+    which keeps the expression tree flat however many flags there are.
+    """
+    if not names:
+        return F.lit(None).cast("int")
+    return F.aggregate(F.array(*[col(n).cast("int") for n in names]), F.lit(0), lambda acc, x: acc + x)
 
 
 def null_safe_add(a: Column, b: Column) -> Column:

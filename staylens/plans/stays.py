@@ -38,6 +38,12 @@ class StayData:
     root: str
     _cache: dict = field(default_factory=dict)
 
+    def __post_init__(self):
+        # Inferring filters from constraints is exponential in the number of
+        # derived, null-checked columns of these wide stay plans; the filters
+        # it would add are already explicit here.
+        self.spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = load(self.spark, self.root, name)

@@ -81,8 +81,12 @@ def spearman_screen(df: DataFrame, response: str, features: list[str], cutoff: f
     """
     if not features:
         raise ValueError("no features to screen")
-    y = col(response).cast("double")
-    wide = df.select(y.alias("_y"), *[col(f).cast("double").alias(f) for f in features])
+    def num(name):
+        # NaN counts as missing, like null
+        e = col(name).cast("double")
+        return F.when(~F.isnan(e), e)
+
+    wide = df.select(num(response).alias("_y"), *[num(f).alias(f) for f in features])
     wide = wide.filter(F.col("_y").isNotNull())
     long = wide.unpivot("_y", features, "feature", "_x").filter(F.col("_x").isNotNull())
     cxy = long.groupBy("feature", "_x", "_y").agg(F.count(F.lit(1)).alias("c"))

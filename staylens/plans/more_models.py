@@ -196,3 +196,36 @@ def joint_normal_probit(spark: SparkSession, root: str) -> DataFrame:
         z = rho / se if se > 0 else None
         out.append(("rho", rho, se, z, normal_two_sided(z)))
     return spark.createDataFrame(out, PROBIT_SCHEMA)
+
+
+# ---------------------------------------------------------------- Cox elastic net
+
+def cox_elastic_net_path(spark: SparkSession, root: str, alpha: float = 0.5, folds: int = 10) -> DataFrame:
+    """Cox elastic-net path for time to in-hospital death with ten-fold cross-validated deviance.
+
+    Time is the length of stay, survivors are censored at it; no intercept,
+    columns not standardised, knowledge terms unpenalised.
+    """
+    from staylens.models.cox import CoxData, cox_path
+    from staylens.models.penalized import rescale_penalty
+    from staylens.operators import sampling as S
+    from staylens.plans.prep_jobs import SEED
+    sd = StayData(spark, root)
+    rows = M.model_rows(sd, extra=[EVENT])
+    d = fit_design(rows, M.PREDICTORS)
+    times = sorted(r[0] for r in rows.select(col(RESPONSE).cast("double")).distinct().collect())
+    if len(times) > 200_000:
+        raise ValueError("too many distinct times; round times to a grid first")
+    tindex = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "_t double, _k int")
+    folded = S.kfold_assign(rows, folds, SEED)
+    folded = folded.join(F.broadcast(tindex), col(RESPONSE).cast("double") == F.col("_t"))
+    xs = d.columns(shifted=True)
+    comp, _, _ = G.compress(folded, xs, [F.col("_k"), col(EVENT), F.col("fold")])
+    data = CoxData(comp, len(xs), np.array(times), folds)
+    v = rescale_penalty(d.penalty)
+    lams, path, dev = cox_path(data, v, alpha)
+    cv = dev.mean(axis=1)
+    out = [(i + 1, float(lam), t.name, float(path[i, 0, j]), float(cv[i]))
+           for i, lam in enumerate(lams) for j, t in enumerate(d.terms)]
+    return spark.createDataFrame(out, "lambda_index int, lambda double, term string, coefficient double, "
+                                      "cv_mean double")

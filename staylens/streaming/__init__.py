@@ -1,0 +1 @@
+"""Streaming jobs: none.  Stay extracts arrive as batch files and every job is one batch run."""

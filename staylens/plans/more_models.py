@@ -229,3 +229,26 @@ def cox_elastic_net_path(spark: SparkSession, root: str, alpha: float = 0.5, fol
            for i, lam in enumerate(lams) for j, t in enumerate(d.terms)]
     return spark.createDataFrame(out, "lambda_index int, lambda double, term string, coefficient double, "
                                       "cv_mean double")
+
+
+# ---------------------------------------------------------------- Bayesian quantile regression
+
+def bayesian_quantile(spark: SparkSession, root: str, tau: float = TAU, draws: int = 2000,
+                      shard_rows: int = 5000) -> DataFrame:
+    """MCMC median regression of length of stay: posterior mean, sd, median and 95% interval per term.
+
+    Gibbs chains run on seeded hash shards of at most about ``shard_rows``
+    stays each and are merged by consensus weights, so no task holds more
+    than one shard whatever the table size.
+    """
+    from staylens.models import bayes_quantile as BQ
+    from staylens.plans.prep_jobs import SEED
+    rows = M.model_rows(StayData(spark, root))
+    d = fit_design(rows, M.PREDICTORS)
+    table = rows.select(col("KEYCSV"), col(RESPONSE), *d.columns())
+    shards = BQ.shard_count(table.count(), shard_rows)
+    shard = F.pmod(F.xxhash64(F.lit(SEED), col("KEYCSV")), F.lit(shards))
+    D = BQ.consensus_draws(table, d.names, RESPONSE, shard, shards, tau, draws, seed=SEED)
+    rows_out = [r + (draws, shards) for r in BQ.summarise(D, [INTERCEPT] + d.names)]
+    return spark.createDataFrame(rows_out, "term string, mean double, sd double, median double, q025 double, "
+                                           "q975 double, n_draws int, n_shards int")

@@ -36,8 +36,8 @@ def gibbs_shard(X: np.ndarray, y: np.ndarray, tau: float, draws: int, burn: int,
     theta = (1 - 2 * tau) / (tau * (1 - tau))
     psi2 = 2 / (tau * (1 - tau))
     V0inv = np.eye(p) / prior_var
-    beta = np.linalg.lstsq(X, y, rcond=None)[0]
-    sigma = max(float(np.mean(np.abs(y - X @ beta))), 1e-6)
+    beta = np.linalg.solve(np.einsum("ij,ik->jk", X, X) + np.eye(p) * 1e-8, np.einsum("ij,i->j", X, y))
+    sigma = max(float(np.mean(np.abs(y - np.einsum("ij,j->i", X, beta)))), 1e-6)
     z = np.full(n, sigma)
     n0, s0 = 0.02, 0.02
     out = np.empty((draws, p))
@@ -75,8 +75,9 @@ def consensus_draws(df: DataFrame, names: list[str], response: str, shard: F.Col
         if len(pdf) <= p:
             return pd.DataFrame({"t": [], "j": [], "v": []}).astype({"t": "int32", "j": "int32", "v": float})
         D = gibbs_shard(X, y, tau, draws, burn, prior_var * n_shards, seed * 1000 + s)
-        W = np.linalg.pinv(np.cov(D, rowvar=False))
-        WD = D @ W                                     # W symmetric: rows are W theta_t
+        Dc = D - D.mean(axis=0)
+        W = np.linalg.inv(np.einsum("ti,tj->ij", Dc, Dc) / (draws - 1) + 1e-12 * np.eye(p))
+        WD = np.einsum("ti,ij->tj", D, W)              # W symmetric: rows are W theta_t
         t = np.repeat(np.arange(draws, dtype=np.int32), p)
         j = np.tile(np.arange(p, dtype=np.int32), draws)
         # the weight matrix itself rides along as draw index -1, entry j*p + k

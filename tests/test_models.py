@@ -135,3 +135,41 @@ def test_regression_metrics(spark):
     df = spark.createDataFrame([(1.0, 1.5), (2.0, 2.0), (3.0, 2.5), (None, 1.0)], "y double, p double")
     n, mse, r2 = regression_metrics(df, "y", "p")
     assert n == 3 and abs(mse - 0.5 / 3) < 1e-12 and abs(r2 - (1 - 0.5 / 2)) < 1e-12
+
+
+def _breslow_mle(X, t, e, iters=30):
+    b = np.zeros(X.shape[1])
+    for _ in range(iters):
+        w = np.exp(X @ b)
+        g = np.zeros_like(b)
+        H = np.zeros((len(b), len(b)))
+        for s in np.unique(t[e == 1]):
+            risk = t >= s
+            d = np.sum((t == s) & (e == 1))
+            S0 = w[risk].sum()
+            m = (w[risk, None] * X[risk]).sum(0) / S0
+            S2 = (X[risk].T * w[risk]) @ X[risk] / S0
+            g += X[(t == s) & (e == 1)].sum(0) - d * m
+            H += d * (S2 - np.outer(m, m))
+        b = b + np.linalg.solve(H, g)
+    return b
+
+
+def test_cox_path_reaches_partial_likelihood_optimum(spark):
+    from staylens.models.cox import CoxData, cox_path
+    rng = np.random.default_rng(11)
+    n = 400
+    X = np.column_stack([rng.normal(size=n), rng.integers(0, 2, n)])
+    t = np.ceil(rng.exponential(5 / np.exp(0.7 * X[:, 0] - 0.5 * X[:, 1]))).astype(float)   # tied day counts
+    e = (rng.random(n) < 0.7).astype(int)
+    times = np.unique(t)
+    k = np.searchsorted(times, t)
+    fold = 1 + (np.arange(n) % 2)
+    pdf = pd.DataFrame({"_x0": X[:, 0], "_x1": X[:, 1], "_y0": k.astype(float), "_y1": e.astype(float),
+                        "_y2": fold.astype(float), "_c": np.ones(n)})
+    data = CoxData(spark.createDataFrame(pdf), 2, times, 2)
+    lams, path, dev = cox_path(data, np.array([0.0, 2.0]), alpha=0.5, nlambda=30)
+    assert path[0, 0, 1] == 0                                    # penalised term is 0 at the first lambda
+    want = _breslow_mle(X, t, e)
+    assert np.max(np.abs(path[-1, 0] - want)) < 0.02
+    assert np.all(np.isfinite(dev))

@@ -67,3 +67,18 @@ def test_odd_tables_keep_laws(spark, data_root):
     assert died.filter("died = 1").count() == excl.filter("DISPUNIFORM = 20").count()
     rep = P.coercion_report(spark, odd)
     assert rep.filter(F.col("n_null_in") + F.col("n_lost") > F.col("n_rows")).count() == 0
+
+
+def test_scan_ragged_tsv_pads_and_trims(spark, tmp_path):
+    # a made-up spec file: comment lines, a header found after them, short rows and padded blanks
+    lines = ["# spec for the test", "# second comment", "colname\tdrivenType\tdataType\tincludedInAnalysis\tcomment",
+             " AGE \tknowledge \tcontinuous\tyes\tage in years",
+             "LOS.x\tresponse",
+             "NDX\tdata\tcontinuous\t\t"]
+    f = tmp_path / "spec.txt"
+    f.write_text("\n".join(lines) + "\n")
+    got = {r["colname"]: r for r in text.scan_ragged_tsv(spark, str(f)).collect()}
+    assert set(got) == {"AGE", "LOS.x", "NDX"}
+    assert got["AGE"]["drivenType"] == "knowledge" and got["AGE"]["comment"] == "age in years"
+    assert got["LOS.x"]["dataType"] is None and got["LOS.x"]["comment"] is None
+    assert got["NDX"]["includedInAnalysis"] is None

@@ -82,3 +82,18 @@ def test_scan_ragged_tsv_pads_and_trims(spark, tmp_path):
     assert got["AGE"]["drivenType"] == "knowledge" and got["AGE"]["comment"] == "age in years"
     assert got["LOS.x"]["dataType"] is None and got["LOS.x"]["comment"] is None
     assert got["NDX"]["includedInAnalysis"] is None
+
+
+def test_sink_delimited_text_layout(spark, tmp_path):
+    df = spark.createDataFrame([(2, "b", 1 / 3, True), (1, "a", None, False)],
+                               "n int, feature string, rho double, kept boolean")
+    out = str(tmp_path / "screen")
+    text.sink_delimited(df, out, "feature")
+    part = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert len(part) == 1
+    lines = open(os.path.join(out, part[0])).read().splitlines()
+    assert lines[0] == "feature\tn\trho\tkept"
+    assert sorted(lines[1:]) == ["a\t1\tNA\tfalse", "b\t2\t0.333333333333333\ttrue"]
+    back = text.read_sunk(spark, out)
+    assert back.columns == ["feature", "n", "rho", "kept"]
+    assert back.count() == 2

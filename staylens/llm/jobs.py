@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from staylens.llm.exact_copies import mark_exact_copies
 from staylens.llm.lines import drop_shared_lines
 from staylens.llm.mixing import mixture_copies
+from staylens.llm.near_copies import mark_near_copies
 from staylens.llm.packing import pack_documents
 from staylens.llm.sharding import assign_shards
+from staylens.llm.vectors import link_vectors
 from staylens.sources.tables import load
 
 
@@ -45,3 +47,14 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The document that stays for every document, among those with the same text."""
     docs = load(spark, sf_dir, "documents").select("doc_id", "text")
     return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, named by its smallest id, which is the one kept."""
+    docs = load(spark, sf_dir, "documents").select("doc_id", "text")
+    return mark_near_copies(docs).select("doc_id", "group_id", "kept")
+
+
+def vector_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links to near-equal vectors of the same label, and the group they form, for every vector."""
+    return link_vectors(load(spark, sf_dir, "embeddings"))

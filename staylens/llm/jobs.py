@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.exact_copies import mark_exact_copies
+from staylens.llm.language import identify_languages
 from staylens.llm.lines import drop_shared_lines
 from staylens.llm.mixing import mixture_copies
 from staylens.llm.near_copies import mark_near_copies
 from staylens.llm.packing import pack_documents
+from staylens.llm.private_data import KINDS, find_private_data
+from staylens.llm.quality import score_quality
 from staylens.llm.sharding import assign_shards
 from staylens.llm.vectors import link_vectors
 from staylens.sources.tables import load
@@ -58,3 +61,40 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links to near-equal vectors of the same label, and the group they form, for every vector."""
     return link_vectors(load(spark, sf_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels, chosen by id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = load(spark, sf_dir, "labels").select("doc_id", "quality")
+    scores = score_quality(load(spark, sf_dir, "documents"), labels, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document from its text, its declared language and its source."""
+    return identify_languages(load(spark, sf_dir, "documents"), declared=F.col("lang"), host=F.col("source"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every web page from its visible text, its markup, its address and its host."""
+    pages = load(spark, sf_dir, "pages")
+    hidden = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>|<[^>]*>"
+    host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/:?#]+)", 1)), F.lit(""))
+    return identify_languages(
+        pages, "page_id", F.regexp_replace("html", hidden, " "), host=host,
+        declared=F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([A-Za-z-]+)", 1),
+        suffix=F.nullif(F.regexp_extract("url", r"^[A-Za-z]+://[^/?#]+/([a-z]{2})(?=[/?#]|$)", 1), F.lit("")),
+        domain=F.regexp_extract(host, r"([^.]+\.)?[^.]+$", 0))
+
+
+def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the fixed formats, and all spans."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_private_data(load(spark, sf_dir, "documents")).select(
+        "doc_id", *[count(k) for k in KINDS], F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))

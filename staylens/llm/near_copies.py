@@ -154,9 +154,8 @@ def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, i
     texts = docs.select(*[c.alias(n) for n, c in key.items()], text.alias("text"))
     signed = saved(texts.mapInPandas(_signatures(words), "id long, version long, node long, bands array<long>"),
                    "signatures")
-    nodes = signed.groupBy("node").agg(F.min(F.struct("id", "version", "bands")).alias("one"))
-    banded = nodes.select("node", F.explode("one.bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1")
+    banded = signed.select("node", F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b < most")
     pairs = saved(banded.join(leaders, "band").filter("node <> b").select(F.col("node").alias("a"), "b").distinct(),
                   "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")

@@ -8,4 +8,4 @@ penalised, quantile, joint, survival and forest models.  Every pass over rows
 runs on Spark executors; the driver only holds model-sized state.
 """
 
-__all__ = ["sources", "operators", "functions", "models", "plans", "streaming"]
+__all__ = ["sources", "operators", "functions", "models", "plans"]

@@ -36,14 +36,12 @@ def current_stays(detail: DataFrame, key: str = KEY, received: str = "received_a
                   record: str = "PKEYCSV") -> DataFrame:
     """One row per stay: the submission with the latest ``received`` (ties: greatest ``record``).
 
-    A single grouped ``max_by`` with partial aggregation, so a stay with many
-    submissions (or a hot key) is reduced inside each map task before the
-    shuffle.  Exact repeats need no separate pass: they share the ordering key
-    and carry the same values.
+    A row number per stay, of which the first is kept, leaves the columns apart:
+    Spark reads only those that a job goes on to use, and keeps each task's first
+    row per stay before the shuffle.  Exact repeats tie, and one of them stays.
     """
-    cols = detail.columns
-    latest = F.max_by(F.struct(*[col(c) for c in cols]), F.struct(col(received), col(record)))
-    return detail.groupBy(col(key)).agg(latest.alias("_r")).select("_r.*")
+    latest = Window.partitionBy(col(key)).orderBy(col(received).desc(), col(record).desc())
+    return detail.withColumn("_latest", F.row_number().over(latest)).filter("_latest = 1").drop("_latest")
 
 
 def merge_stay_records(core: DataFrame, detail: DataFrame, key: str = KEY,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import capitalize_words as cap_words
@@ -307,3 +307,19 @@ def sink_delimited(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "screen_tsv")
     text.sink_delimited(res, out, "feature")
     return text.read_sunk(spark, out)
+
+
+def set_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Core stays that the full extract does not confirm: distinct rows equal to none of its rows; nulls are equal."""
+    shared = ["KEYCSV", "VisitLink", "DaysToEvent", "LOS", "DISPUNIFORM"]
+    data = StayData(spark, root)
+    return data.core.select(shared).subtract(data.detail.select(shared))
+
+
+def sorted_preview(spark: SparkSession, root: str, by: str = "VisitLink", rows: int = 6, columns: int = 6) -> DataFrame:
+    """The first ``rows`` rows and ``columns`` columns of the distinct core stays by ``by``, missing values first."""
+    core = StayData(spark, root).core.dropDuplicates()
+    order = [col(by).asc_nulls_first(), col(KEY).asc()]
+    first = core.orderBy(*order).limit(rows)
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return first.select(position, *[col(c) for c in core.columns[:columns]])

@@ -94,7 +94,21 @@ WITH core AS (SELECT DISTINCT * FROM stay_core)
 SELECT * FROM core WHERE KEYCSV IN (SELECT KEYCSV FROM core GROUP BY KEYCSV HAVING count(*) = 1)
 """
 
+SET_DIFFERENCE_SQL = """
+SELECT KEYCSV, VisitLink, DaysToEvent, LOS, DISPUNIFORM FROM stay_core
+EXCEPT
+SELECT KEYCSV, VisitLink, DaysToEvent, LOS, DISPUNIFORM FROM stay_detail
+"""
+
+SORTED_PREVIEW_SQL = """
+SELECT row_number() OVER (ORDER BY VisitLink ASC NULLS FIRST, KEYCSV) AS position,
+       KEYCSV, VisitLink, DaysToEvent, LOS, Year, DISPUNIFORM
+FROM (SELECT DISTINCT * FROM stay_core) ORDER BY position LIMIT 6
+"""
+
 PREP_SQL = {
+    "set_difference": SET_DIFFERENCE_SQL,
+    "sorted_preview": SORTED_PREVIEW_SQL,
     "cohort_exclusion": COHORT_EXCLUSION_SQL,
     "derive_died": DERIVE_DIED_SQL,
     "mid_rank": MID_RANK_SQL,

@@ -49,9 +49,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder (reliable, survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

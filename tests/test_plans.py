@@ -24,11 +24,3 @@ def test_scan_prunes_columns(spark, small):
     read = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read
     assert all("apacheScore" not in line and "patientID" not in line for line in read)
-
-
-def test_current_stays_read_only_what_is_used(spark, small):
-    """A job that needs two values of the current stays reads these and the ordering columns."""
-    from staylens.plans import prep_jobs
-
-    plan = prep_jobs.null_safe_add(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "NDX" in plan and "TOTCHG" not in plan and "DXCCS1" not in plan

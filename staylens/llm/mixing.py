@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.llm.common import packed, saved, unit_draw, unpacked
 
 WEIGHTS = (5.0, 2.0, 1.0)
+DRAWS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -48,20 +49,35 @@ def _rated(docs: DataFrame, seed: int = 11, share: float = 1.5, most: float = 2.
            weights: tuple[float, ...] = WEIGHTS, id_col: str = "doc_id", text_col: str = "text",
            source_col: str = "source") -> DataFrame:
     sized = packed(docs, source=F.col(source_col), id=F.col(id_col), size=word_count(F.col(text_col)))
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = saved(source_targets(per_source, share, most, weights), "source-rates")
-    rates = rates.withColumnRenamed("source", "of")
+    sized = sized.withColumn("draw", F.floor(unit_draw(seed, F.col("id")) * DRAWS).cast("int"))
+    drawn = saved(sized.groupBy("source", "draw").agg(F.sum("size").alias("words")), "source-draws")
+    targets = source_targets(drawn.groupBy("source").agg(F.sum("words").alias("source_size")), share, most, weights)
+    rates = saved(_with_cut(drawn, targets), "source-rates").withColumnRenamed("source", "of")
     joined = sized.join(rates, F.col("source").eqNullSafe(F.col("of")))
-    whole = F.floor("rate")
-    return joined.withColumn("copies", whole + (unit_draw(seed, F.col("id")) < F.col("rate") - whole).cast("long"))
+    return joined.withColumn("copies", F.floor("rate") + (F.col("draw") < F.col("cut")).cast("long"))
+
+
+def _with_cut(drawn: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``cut``: a source's documents that draw a number below it are taken once more.
+
+    ``drawn`` has the words of each source's documents by the number they drew.  The
+    cut lies where the words below it come nearest to the rate's fraction of the source.
+    """
+    below = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    sums = drawn.select(F.col("source").alias("of"), (F.col("draw") + 1).alias("cut"), F.sum("words").over(below).alias("sum"))
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    best = (targets.join(sums, F.col("source").eqNullSafe(F.col("of"))).groupBy(*targets.columns)
+            .agg(F.min(F.struct(F.abs(F.col("sum") - wanted).alias("off"), "cut")).alias("best")))
+    return best.select(*targets.columns, F.when(F.col("best.off") < wanted, F.col("best.cut")).otherwise(0).alias("cut"))
 
 
 def mixture_copies(docs: DataFrame, **settings) -> DataFrame:
     """Every document with ``size`` (words), its source's ``source_size`` and ``target``, and ``copies`` to take.
 
     A document is taken floor(rate) times, and once more when a draw seeded by its
-    id falls below the rate's fraction.  So reruns agree, each source comes near its
-    target, and no document is taken more than ``most`` times (rounded up).  A null
+    id falls below a cut.  The cut is the rate's fraction, moved to where the words
+    drawn come nearest to the target, which matters for sources of few or very
+    unequal documents.  So reruns agree, each source comes near its target, and no document is taken more than ``most`` times (rounded up).  A null
     source is a source of its own; null and empty texts have size 0.  Rows with the
     same id share one draw.  An empty table stays empty.  Settings are the seed,
     ``share``, ``most`` and ``weights`` of ``source_targets`` and the column names.

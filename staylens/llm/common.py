@@ -11,14 +11,17 @@ from staylens.session import col, run_folder
 
 
 def packed(df: DataFrame, **columns: Column) -> DataFrame:
-    """``df``'s rows as one struct column ``row`` beside ``columns``, so that no names can clash."""
-    return df.select(F.struct(*[col(c) for c in df.columns]).alias("row"),
+    """``df``'s columns under the names _0, _1 ... beside ``columns``, so that no names can clash.
+
+    They stay columns of their own, so those that a query does not use are not shuffled.
+    """
+    return df.select(*[col(c).alias(f"_{i}") for i, c in enumerate(df.columns)],
                      *[c.alias(name) for name, c in columns.items()])
 
 
 def unpacked(df: DataFrame, names: list[str], **columns: Column) -> DataFrame:
-    """The fields ``names`` of ``row`` followed by ``columns``; a field of the same name is replaced in place."""
-    old = [columns[n].alias(n) if n in columns else F.col("row").getField(n).alias(n) for n in names]
+    """The packed columns under their ``names``, then ``columns``; one of the same name is replaced in place."""
+    old = [columns[n].alias(n) if n in columns else F.col(f"_{i}").alias(n) for i, n in enumerate(names)]
     return df.select(*old, *[c.alias(n) for n, c in columns.items() if n not in names])
 
 

@@ -49,7 +49,6 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, i
     # Runs of kept lines lie between neighbouring dropped positions.
     kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(n)),
                                 lambda a, b: F.slice("lines", a + 2, b - a - 1)))
-    whole = F.coalesce(F.col("row").getField(text_col), F.lit(""))
     return unpacked(keyed.join(dropped, ["id", "version"], "left"), docs.columns, **{
-        text_col: F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(kept, "\n")),
+        text_col: F.array_join(F.when(F.col("gone").isNull(), F.col("lines")).otherwise(kept), "\n"),
         "n_lines": n.cast("long"), "n_dropped": F.coalesce(F.size("gone"), F.lit(0)).cast("long")})

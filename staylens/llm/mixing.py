@@ -89,4 +89,4 @@ def mixture_copies(docs: DataFrame, **settings) -> DataFrame:
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     """The mixture itself: each document as often as ``mixture_copies`` says, with its own columns."""
     taken = _rated(docs, **settings).filter(F.col("copies") > 0)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    return unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)

@@ -57,6 +57,6 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, seed: int = 7,
     n = docs.count()
     rows = numbered(packed(docs, **{f"k{i}": F.col(k) for i, k in enumerate(keys)}),
                     [f"k{i}" for i in range(len(keys))], "number", n)
-    placed = rows.select("row", shuffled_number(F.col("number"), n, seed).alias("place"))
+    placed = rows.withColumn("place", shuffled_number(F.col("number"), n, seed))
     return unpacked(placed, docs.columns, shard=(F.col("place") % n_shards).cast("int"),
                     slot=F.floor(F.col("place") / n_shards).cast("long"))

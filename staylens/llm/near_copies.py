@@ -144,8 +144,9 @@ def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, i
     Two documents are linked when the weighted Jaccard similarity of their shingles of
     ``words`` words is at least ``similarity``; groups are connected by links.  Texts
     with equal shingles count once.  Signatures are cut into bands; texts that share a
-    band are compared with the one of lowest hash among them, whole text against whole
-    text.  So a bucket of n texts costs n comparisons.  A pair at 0.8 shares no band
+    band are compared with those of lowest and of highest hash among them, whole text
+    against whole text.  So a bucket of n texts costs 2n comparisons, and all pairs of
+    a bucket of three are compared.  A pair at 0.8 shares no band
     once in 5,000 times.  Null and empty texts, and texts without a letter or digit, are
     groups of their own.  Null ids rank lowest; rows that repeat an id and text share a mark.
     """
@@ -155,9 +156,9 @@ def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, i
     signed = saved(texts.mapInPandas(_signatures(words), "id long, version long, node long, bands array<long>"),
                    "signatures")
     banded = signed.select("node", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b < most")
-    pairs = saved(banded.join(leaders, "band").filter("node <> b").select(F.col("node").alias("a"), "b").distinct(),
-                  "pairs")
+    ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    met = banded.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
+    pairs = saved(met.select(F.greatest("node", "end").alias("a"), F.least("node", "end").alias("b")).distinct(), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     wanted = signed.groupBy("node").agg(F.min(F.struct("id", "version")).alias("one")).join(wanted, "node")
     wanted = saved(wanted.select("node", "one.*"), "compared")

@@ -14,6 +14,7 @@ the per-time tables stay small.
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -123,8 +124,14 @@ def _cd(Hm: np.ndarray, g: np.ndarray, b0: np.ndarray, n: float, lam: float, alp
 
 
 def cox_path(data: CoxData, v: np.ndarray, alpha: float = 0.5, nlambda: int = 100, ratio: float = 1e-4,
-             hessian_every: int = 4, start_iters: int = 6):
-    """Elastic-net path of the full model and the fold models; returns lambdas, betas and CV deviance."""
+             hessian_every: int = 4, start_iters: int = 6,
+             max_steps: int = 25, tol: float = 1e-4):
+    """Elastic-net path of the full model and the fold models; returns lambdas, betas and CV deviance.
+
+    At each lambda all models take Newton steps until none moves by more than ``tol``
+    in units of its own curvature.  The information matrix is renewed every
+    ``hessian_every`` lambdas and whenever steps stop shrinking quickly.
+    """
     p, K = data.p, data.K
     M = K + 1
     Bm = np.zeros((M, p))
@@ -176,13 +183,22 @@ def cox_path(data: CoxData, v: np.ndarray, alpha: float = 0.5, nlambda: int = 10
 
     Hs = None
     for i, lam in enumerate(lams):
-        tl, allk, n = terms(Bm)
-        if i > 0:
-            record(i - 1, tl, allk, n)
-        if Hs is None or i % hessian_every == 0:
-            Hs = info(Bm, tl)
-        for m in range(M):
-            Bm[m] = _cd(Hs[m], tl[m][1], Bm[m], n[m], lam, alpha, v)
+        stale, last = i % hessian_every == 0, math.inf
+        for step in range(max_steps):
+            tl, allk, n = terms(Bm)
+            if i > 0 and step == 0:
+                record(i - 1, tl, allk, n)
+            if stale:
+                Hs = info(Bm, tl)
+            new = np.array([_cd(Hs[m], tl[m][1], Bm[m], n[m], lam, alpha, v) for m in range(M)])
+            scale = np.sqrt([np.maximum(np.diag(Hs[m]), 0) / n[m] for m in range(M)])
+            moved = float(np.max(np.abs(new - Bm) * scale))
+            Bm = new
+            if moved < tol:
+                break
+            stale, last = moved > 0.3 * last, moved
+        else:
+            warnings.warn(f"Cox path: lambda {lam:.3g} stopped after {max_steps} steps", stacklevel=2)
         path[i] = Bm
     tl, allk, n = terms(Bm)
     record(nlambda - 1, tl, allk, n)

@@ -216,6 +216,25 @@ def criteria(G: np.ndarray, a0: np.ndarray, B: np.ndarray, df: np.ndarray) -> di
             "gcv": (rss / n) / (1 - df / n) ** 2}
 
 
+def group_lambda_max(m: Moments, groups: list[int], penalty: str = "cMCP", alpha: float = 1.0) -> float:
+    """Smallest lambda at which every penalised group is 0, with the terms of group 0 fitted."""
+    sd = np.sqrt(np.maximum(np.diag(m.C), 0))
+    sd[sd == 0] = 1.0
+    C, z, g = m.C / np.outer(sd, sd), m.c / sd, np.asarray(groups)
+    free = np.flatnonzero(g == 0)
+    z = z - C[:, free] @ np.linalg.lstsq(C[np.ix_(free, free)], z[free], rcond=None)[0]
+    if not (g > 0).any():
+        return 1.0
+    if penalty == "cMCP":
+        return float(np.max(np.abs(z[g > 0])) / alpha)
+    most = 0.0
+    for k in set(groups) - {0}:
+        idx = np.flatnonzero(g == k)
+        L = np.linalg.cholesky(C[np.ix_(idx, idx)] + 1e-12 * np.eye(len(idx)))
+        most = max(most, float(np.linalg.norm(np.linalg.solve(L, z[idx]))) / math.sqrt(len(idx)) / alpha)
+    return most
+
+
 def group_descent(m: Moments, groups: list[int], lambdas: np.ndarray, penalty: str = "cMCP",
                   gamma: float = 3.0, alpha: float = 1.0, tol: float = 1e-10, max_iter: int = 10_000):
     """Group-penalised path on standardised columns; group 0 is unpenalised.
@@ -223,6 +242,7 @@ def group_descent(m: Moments, groups: list[int], lambdas: np.ndarray, penalty: s
     ``grLasso`` orthonormalises each group and keeps or drops it whole, with
     weight sqrt(group size).  ``cMCP`` (composite MCP) applies an outer MCP to
     the sum of the group's inner MCPs, so it selects groups and members.
+    ``alpha`` is the share of lambda that goes to these penalties; the rest is ridge.
     """
     sd = np.sqrt(np.maximum(np.diag(m.C), 0))
     sd[sd == 0] = 1.0
@@ -269,12 +289,13 @@ def group_descent(m: Moments, groups: list[int], lambdas: np.ndarray, penalty: s
                     if k == 0:
                         nb = z / C[j, j]
                     else:
+                        # Soft threshold at the slope of the whole group's penalty, taken at the current coefficients
+                        l1 = lam * alpha
                         idx = np.where(g == k)[0]
-                        inner = sum(_mcp(abs(b[i]), lam, gamma) for i in idx if i != j)
-                        outer_gamma = gamma * len(idx) * lam / 2
-                        slope = max(0.0, 1 - inner / (outer_gamma * lam)) if outer_gamma > 0 else 1.0
-                        lj = lam * slope
-                        nb = _threshold(z, lj, "mcp", gamma, 0.0, C[j, j]) if lj > 0 else z / C[j, j]
+                        inner = sum(_mcp(abs(b[i]), l1, gamma) for i in idx)
+                        outer = max(0.0, 1 - inner / (gamma * len(idx) * l1 * l1 / 2))
+                        slope = outer * max(0.0, l1 - abs(b[j]) / gamma)
+                        nb = math.copysign(max(abs(z) - slope, 0.0), z) / (C[j, j] + lam * (1 - alpha))
                     d = abs(nb - b[j])
                     b[j] = nb
                     delta = max(delta, d)

@@ -161,6 +161,10 @@ def select_by_criterion(spark: SparkSession, root: str) -> DataFrame:
                                       "gcv double, chosen boolean")
 
 
+# Share of the group penalty against ridge.
+GROUP_ALPHA = 0.5
+
+
 def group_penalized_path(spark: SparkSession, root: str) -> DataFrame:
     """Composite-MCP and group-lasso paths with each variable's dummies as one group."""
     rows = model_rows(StayData(spark, root))
@@ -168,17 +172,11 @@ def group_penalized_path(spark: SparkSession, root: str) -> DataFrame:
     G = L.gram_for(rows, d, RESPONSE)[0]
     m = PZ.moments(G)
     groups = d.groups
-    sd = np.sqrt(np.maximum(np.diag(m.C), 1e-300))
-    z = np.abs(m.c / sd)
-    lmax = float(max(z[np.array(groups) > 0])) if any(g > 0 for g in groups) else 1.0
     out = []
     for pen in ("cMCP", "grLasso"):
-        lm = lmax
-        if pen == "grLasso":
-            lm = max(np.linalg.norm(m.c[np.array(groups) == k] / sd[np.array(groups) == k]) /
-                     math.sqrt(sum(1 for g in groups if g == k)) for k in set(groups) - {0})
+        lm = PZ.group_lambda_max(m, groups, pen, GROUP_ALPHA)
         lams = PZ.lambda_grid(lm * 1.0001, m.n, len(groups))
-        B, a0, conv = PZ.group_descent(m, groups, lams, pen)
+        B, a0, conv = PZ.group_descent(m, groups, lams, pen, alpha=GROUP_ALPHA)
         icpt = PZ.original_intercepts(a0, B, d)
         df = 1 + (B != 0).sum(axis=1)
         cr = PZ.criteria(G, a0, B, df.astype(float))

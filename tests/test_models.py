@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.models import glm as G
@@ -171,5 +172,47 @@ def test_cox_path_reaches_partial_likelihood_optimum(spark):
     lams, path, dev = cox_path(data, np.array([0.0, 2.0]), alpha=0.5, nlambda=30)
     assert path[0, 0, 1] == 0                                    # penalised term is 0 at the first lambda
     want = _breslow_mle(X, t, e)
-    assert np.max(np.abs(path[-1, 0] - want)) < 0.02
+    assert np.max(np.abs(path[-1, 0] - want)) < 0.001
+    for i in (3, 12, 20, 29):                                    # optimality along the path
+        b = path[i, 0]
+        w, g = np.exp(X @ b), np.zeros(2)
+        for s in t[e == 1]:
+            g -= (w[t >= s, None] * X[t >= s]).sum(0) / w[t >= s].sum()
+        g = (g + X[e == 1].sum(0)) / n
+        assert abs(g[0]) < 1e-4
+        assert b[1] != 0 and abs(g[1] - lams[i] * 2 * (0.5 * np.sign(b[1]) + 0.5 * b[1])) < 1e-4
     assert np.all(np.isfinite(dev))
+
+
+@pytest.mark.parametrize("penalty", ["cMCP", "grLasso"])
+def test_group_path_starts_at_zero_and_is_optimal(penalty):
+    rng = np.random.default_rng(9)
+    n, groups, alpha, gamma = 400, [0, 1, 1, 2, 2, 2], 0.5, 3.0
+    X = rng.normal(size=(n, 6))
+    X[:, 1] += 0.6 * X[:, 0]
+    y = X @ np.array([1.0, 0.8, 0.0, 0.3, -0.2, 0.0]) + rng.normal(size=n)
+    Z = np.column_stack([np.ones(n), X, y])
+    m = PZ.moments(Z.T @ Z)
+    top = PZ.group_lambda_max(m, groups, penalty, alpha)
+    lams = np.array([top * 1.001, top * 0.98, top * 0.5, top * 0.2, top * 0.05])
+    B, _, converged = PZ.group_descent(m, groups, lams, penalty, gamma, alpha)
+    assert all(converged)
+    assert np.all(B[0, 1:] == 0) and B[0, 0] != 0 and np.any(B[1, 1:] != 0)
+    if penalty == "grLasso":
+        return
+    sd = np.sqrt(np.diag(m.C))
+    for lam, b in zip(lams, B * sd, strict=True):
+        grad = m.c / sd - (m.C / np.outer(sd, sd)) @ b
+        l1 = lam * alpha
+        size = np.minimum(np.abs(b), gamma * l1)
+        inner = l1 * size - size ** 2 / (2 * gamma)
+        for j, k in enumerate(groups):
+            if k == 0:
+                assert abs(grad[j]) < 1e-7
+                continue
+            own = np.asarray(groups) == k
+            slope = (1 - inner[own].sum() / (own.sum() * gamma * l1 ** 2 / 2)) * (l1 - size[j] / gamma)
+            if b[j] == 0:
+                assert abs(grad[j]) <= slope + 1e-7
+            else:
+                assert abs(grad[j] - np.sign(b[j]) * slope - lam * (1 - alpha) * b[j]) < 1e-7

@@ -73,12 +73,13 @@ def approx_holdout_split(df: DataFrame, p: float, seed: int, key: str = KEY) ->
 
 def stratified_split(df: DataFrame, p: float, seed: int, strata: list[str], key: str = KEY) -> DataFrame:
     """Add ``is_test`` with exactly ``floor(p * n_g)`` test rows inside each stratum."""
-    r = hash_rank(df, seeded_hash(seed, col(key)), key, strata)
-    # floor(p * n) per stratum, exact for p given with up to 9 decimals
+    r = hash_rank(df, seeded_hash(seed, col(key), "strata:"), key, strata)
+    # rank <= floor(p * n) exactly when rank * scale <= p * scale * n: whole numbers, for p of up to 9 decimals
     scale = 10 ** 9
-    pk = int(Decimal(str(p)) * scale)
-    k = (F.col("_n") * F.lit(pk)).cast("decimal(38,0)") / F.lit(scale)
-    return r.withColumn("is_test", F.col("_rank") <= F.floor(k)).drop("_rank", "_n")
+    wide = "decimal(19,0)"
+    at = F.col("_rank").cast(wide) * F.lit(scale).cast(wide)
+    share = F.col("_n").cast(wide) * F.lit(int(Decimal(str(p)) * scale)).cast(wide)
+    return r.withColumn("is_test", at <= share).drop("_rank", "_n")
 
 
 def kfold_assign(df: DataFrame, k: int, seed: int, key: str = KEY) -> DataFrame:
@@ -90,6 +91,6 @@ def kfold_assign(df: DataFrame, k: int, seed: int, key: str = KEY) -> DataFrame:
 
 def case_control_sample(df: DataFrame, event: str, m: int, seed: int, key: str = KEY) -> DataFrame:
     """Every row with ``event`` = 1 plus ``min(m, controls)`` seeded random rows with ``event`` = 0."""
-    r = hash_rank(df, seeded_hash(seed, col(key)), key, [event])
+    r = hash_rank(df, seeded_hash(seed, col(key), "control:"), key, [event])
     keep = (F.col(event) == 1) | ((F.col(event) == 0) & (F.col("_rank") <= m))
     return r.filter(keep).drop("_rank", "_n")

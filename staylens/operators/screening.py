@@ -77,18 +77,18 @@ def spearman_screen(df: DataFrame, response: str, features: list[str], cutoff: f
     Ranks are mid-ranks recomputed within each feature's complete rows.  With
     d = n(n^2-1)/6 and S = d(1-rho): r = 1 - S/(d+1), t = r sqrt((n-2)/(1-r^2)),
     p two-sided on n-2 degrees of freedom.  A constant feature gets null rho
-    and p.  ``kept`` is p <= cutoff; ``rank`` orders by p, larger |t|, name.
+    and p; text that is no number counts as missing.  ``kept`` is p <= cutoff; ``rank`` orders by p, larger |t|, name.
     """
     if not features:
         raise ValueError("no features to screen")
     def num(name):
-        # NaN counts as missing, like null
-        e = col(name).cast("double")
+        # NaN and text that is no number count as missing, like null
+        e = col(name).try_cast("double")
         return F.when(~F.isnan(e), e)
 
     wide = df.select(num(response).alias("_y"), *[num(f).alias(f) for f in features])
     wide = wide.filter(F.col("_y").isNotNull())
-    long = wide.unpivot("_y", features, "feature", "_x").filter(F.col("_x").isNotNull())
+    long = wide.unpivot("_y", [col(f) for f in features], "feature", "_x").filter(F.col("_x").isNotNull())
     cxy = long.groupBy("feature", "_x", "_y").agg(F.count(F.lit(1)).alias("c"))
     cxy = cxy.persist()
     rx = mid_ranks(cxy.groupBy("feature", "_x").agg(F.sum("c").alias("c")), ["feature"], "_x")

@@ -200,7 +200,7 @@ def modelling_run(spark: SparkSession, root: str, spec_name: str = SPEC, model:
     response = vs.responses[0]
     kinds = dict(vs.knowledge + vs.data)
     cont = [n for n, k in kinds.items() if k == "continuous"]
-    table = table.select(*[col(c).cast("double").alias(c) if c in cont + [response] else col(c)
+    table = table.select(*[col(c).try_cast("double").alias(c) if c in cont + [response] else col(c)
                            for c in table.columns])
     split = S.holdout_split(table.select(col(key).alias(key)), test_share, seed, key)
     train = table.join(split.filter(~F.col("is_test")).select(key), key, "left_semi").persist()

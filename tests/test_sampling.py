@@ -54,3 +54,11 @@ def test_approx_split_keeps_side_when_rows_are_added(spark):
     b = S.approx_holdout_split(_keys(spark, 2000), 0.3, 9)
     j = a.join(b.withColumnRenamed("is_test", "t2").select("KEYCSV", "t2"), "KEYCSV")
     assert j.filter(F.col("is_test") != F.col("t2")).count() == 0
+
+
+def test_controls_come_from_both_sides_of_the_holdout(spark):
+    df = _keys(spark, 1000)
+    sides = S.holdout_split(df, 0.3, 4).select("KEYCSV", "is_test")
+    controls = S.case_control_sample(df, "died", 200, 4).filter("died = 0").join(sides, "KEYCSV")
+    tested = controls.filter("is_test").count()
+    assert 30 < tested < 90

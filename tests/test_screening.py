@@ -9,6 +9,7 @@ import pandas as pd
 
 from staylens.functions.stats import t_two_sided
 from staylens.operators.screening import mid_rank, spearman_screen
+from staylens.plans.screen import screen_after_sparse_drop
 
 
 def _midrank(v):
@@ -51,3 +52,10 @@ def test_mid_rank_ties_share_average(spark):
     df = spark.createDataFrame([(1, 5), (2, 3), (3, 5), (4, None), (5, 1)], "KEYCSV long, v int")
     got = {r["KEYCSV"]: r["rank"] for r in mid_rank(df, "v").collect()}
     assert got == {5: 1.0, 2: 2.0, 1: 3.5, 3: 3.5}
+
+
+def test_screening_takes_dotted_names_and_text_codes(spark):
+    df = spark.createDataFrame([(i, i * 2.0, "V10" if i == 3 else str(i % 4)) for i in range(20)],
+                               "y int, `LOS.y` double, code string")
+    got = {r["feature"]: r["n"] for r in screen_after_sparse_drop(df, "y", [], ["LOS.y", "code"]).collect()}
+    assert got == {"LOS.y": 20, "code": 19}

@@ -36,14 +36,14 @@ def current_stays(detail: DataFrame, key: str = KEY, received: str = "received_a
                   record: str = "PKEYCSV") -> DataFrame:
     """One row per stay: the submission with the latest ``received`` (ties: greatest ``record``).
 
-    A single grouped ``max_by`` with partial aggregation, so a stay with many
-    submissions (or a hot key) is reduced inside each map task before the
-    shuffle.  Exact repeats need no separate pass: they share the ordering key
-    and carry the same values.
+    Every column is a grouped ``max_by`` of its own, so the scan reads only the
+    columns that a job uses, and a stay with many submissions is reduced inside
+    each map task before the shuffle.  Exact repeats need no separate pass: they
+    share the ordering key and carry the same values.
     """
-    cols = detail.columns
-    latest = F.max_by(F.struct(*[col(c) for c in cols]), F.struct(col(received), col(record)))
-    return detail.groupBy(col(key)).agg(latest.alias("_r")).select("_r.*")
+    order = F.struct(col(received), col(record))
+    latest = [F.max_by(col(c), order).alias(c) for c in detail.columns if c != key]
+    return detail.groupBy(col(key)).agg(*latest).select(*[col(c) for c in detail.columns])
 
 
 def merge_stay_records(core: DataFrame, detail: DataFrame, key: str = KEY,

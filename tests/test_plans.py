@@ -24,3 +24,20 @@ def test_scan_prunes_columns(spark, small):
     read = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read
     assert all("apacheScore" not in line and "patientID" not in line for line in read)
+
+
+def test_current_stays_read_only_used_columns(spark, small):
+    from staylens.operators.records import current_stays
+    from staylens.sources.tables import load
+    plan = current_stays(load(spark, small, "stay_detail")).select("KEYCSV", "AGE")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    read = text[text.index("ReadSchema: struct<") + 19:].split(">")[0]
+    assert {f.split(":")[0] for f in read.split(",")} == {"KEYCSV", "AGE", "received_at", "PKEYCSV"}
+
+
+def test_current_stay_is_the_latest_submission_with_its_nulls(spark):
+    from staylens.operators.records import current_stays
+    rows = spark.createDataFrame([(1, 1, 10, 5), (1, 2, 20, None), (2, 3, 10, 7), (2, 4, 10, 8), (2, 4, 10, 8)],
+                                 "KEYCSV long, PKEYCSV long, received_at int, AGE int")
+    got = {tuple(r) for r in current_stays(rows).collect()}
+    assert got == {(1, 2, 20, None), (2, 4, 10, 8)}

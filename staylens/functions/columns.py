@@ -57,12 +57,6 @@ def capitalize_words(text: Column) -> Column:
     return F.array_join(cap, " ")
 
 
-def columns_matching(names: list[str], pattern: str) -> list[str]:
-    """Names matching a regular expression, in table order."""
-    rx = re.compile(pattern)
-    return [n for n in names if rx.search(n)]
-
-
 def slot_columns(names: list[str], prefix: str) -> list[tuple[int, str]]:
     """Numbered slot columns ``<prefix>1 .. <prefix>N`` present in ``names``, by slot number."""
     rx = re.compile("^" + re.escape(prefix) + r"(\d+)$")

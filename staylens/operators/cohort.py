@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import flag_count, slot_columns, strip_ws
-from staylens.session import col, sized_broadcast
+from staylens.session import col
 
 KEY = "KEYCSV"
 # Dispositions excluded from the cohort: transfer to another hospital, left against advice.
@@ -59,9 +59,8 @@ def _slot_long(stays: DataFrame, prefix: str, first_slot: int, as_code) -> DataF
 
 
 def crosswalk_table(crosswalk: DataFrame, code: str = "ICD9CM", category: str = "CC") -> DataFrame:
-    """Distinct (code, category) pairs of the crosswalk, broadcast when its size is bounded."""
-    cw = crosswalk.select(col(code).alias("code"), col(category).cast("int").alias("cc")).distinct()
-    return sized_broadcast(cw)
+    """Distinct (code, category) pairs of the crosswalk."""
+    return crosswalk.select(col(code).alias("code"), col(category).cast("int").alias("cc")).distinct()
 
 
 def crosswalk_codes(stays: DataFrame, crosswalk: DataFrame, prefix: str = "DX",

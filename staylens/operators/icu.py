@@ -48,8 +48,15 @@ def coercion_report(icu: DataFrame, names: list[str] = TEXT_NUMBERS) -> DataFram
 
 def link_icu_stays(icu: DataFrame, stays: DataFrame, pair: str = "pairID", key: str = "KEYCSV",
                    facts: tuple[str, ...] = ("AGE", "FEMALE", "RACE", "LOS", "TOTCHG", "DISPUNIFORM")) -> DataFrame:
-    """Left-join each ICU stay to its hospital stay; unmatched ICU stays keep null facts."""
+    """Left-join each ICU stay to its hospital stay; unmatched ICU stays keep null facts.
+
+    ICU stays without a pair id match nothing, so they skip the join instead of
+    meeting in one of its tasks.
+    """
     right = stays.select(col(key).alias("_k"), *[col(f) for f in facts])
-    j = icu.join(right, icu[pair] == right["_k"], "left")
-    return j.select("patientUnitStayID", pair, F.col("_k").isNotNull().alias("matched"),
-                    "acutePhysiologyScore", "apacheScore", *facts)
+    own = ["patientUnitStayID", pair, "acutePhysiologyScore", "apacheScore"]
+    paired = icu.filter(col(pair).isNotNull()).select(*own)
+    linked = paired.join(right, paired[pair] == right["_k"], "left").withColumn("matched", F.col("_k").isNotNull())
+    alone = icu.filter(col(pair).isNull()).select(*own, F.lit(False).alias("matched"))
+    return linked.drop("_k").unionByName(alone, allowMissingColumns=True).select(
+        "patientUnitStayID", pair, "matched", "acutePhysiologyScore", "apacheScore", *facts)

@@ -134,7 +134,8 @@ def ingest_stay_core(core: DataFrame, out_path: str) -> tuple[DataFrame, DataFra
 
     Exact repeats count once; a key whose rows differ is reported as a
     conflict and kept out of the table.  Out-of-range values are reported but
-    kept.  Returns the written table (read back) and the validation report.
+    kept.  Returns the written table (read back) and the validation report; the
+    conflicting keys themselves are written next to them, under ``_conflicts``.
     """
     report = validate_core(core)
     spark = core.sparkSession
@@ -143,8 +144,10 @@ def ingest_stay_core(core: DataFrame, out_path: str) -> tuple[DataFrame, DataFra
                                                              for c in core.columns if c != KEY])
     clean = clean.select(*[col(c) for c in core.columns])
     clean.write.mode("overwrite").parquet(out_path)
-    conflicts = g.agg(F.count_if(F.col("conflict")).alias("n")).select(
-        F.lit("conflicting_keys").alias("check"), F.col("n").alias("n_rows"))
+    conflicts_path = out_path.rstrip("/") + "_conflicts"
+    g.filter("conflict").select(col(KEY)).write.mode("overwrite").parquet(conflicts_path)
+    conflicts = spark.read.schema(core.select(col(KEY)).schema).parquet(conflicts_path).agg(
+        F.count("*").alias("n_rows")).select(F.lit("conflicting_keys").alias("check"), "n_rows")
     full_report = report.unionByName(conflicts)
     full_report.write.mode("overwrite").parquet(out_path.rstrip("/") + "_validation")
     return spark.read.parquet(out_path), spark.read.parquet(out_path.rstrip("/") + "_validation")
@@ -156,7 +159,8 @@ def resubmission_changes(detail: DataFrame, key: str = KEY, received: str = "rec
 
     ``latest`` is the submission with the latest ``received`` (ties: greatest
     ``record``), ``previous`` the next in that order.  Distinct submissions are
-    distinct ``record`` values (repeated rows share it).  The top two per stay
+    distinct ``record`` values (repeated rows share it).  Stays with a single
+    submission leave before any whole row is sorted.  The top two of the others
     come from a dense-rank window with a group limit, which Spark applies
     before the shuffle as well, so a stay with many rows stays cheap.
     """
@@ -165,7 +169,8 @@ def resubmission_changes(detail: DataFrame, key: str = KEY, received: str = "rec
     versions = (detail.groupBy(col(key)).agg(F.count_distinct(col(record)).alias("n_versions"))
                 .filter(F.col("n_versions") >= 2))
     w = Window.partitionBy(col(key)).orderBy(col(received).desc(), col(record).desc())
-    top = detail.withColumn("_dr", F.dense_rank().over(w)).filter(F.col("_dr") <= 2)
+    several = detail.join(versions.select(col(key)), key, "left_semi")
+    top = several.withColumn("_dr", F.dense_rank().over(w)).filter(F.col("_dr") <= 2)
     row = F.struct(*[col(c) for c in detail.columns])
     pair = top.groupBy(col(key)).agg(F.min_by(row, F.col("_dr")).alias("l"),
                                      F.max_by(row, F.col("_dr")).alias("p"))

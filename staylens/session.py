@@ -1,11 +1,11 @@
-"""Session helpers: column quoting, shared work folders and size-checked broadcasts."""
+"""Session helpers: column quoting and shared work folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,13 +39,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, so the planner falls back to a
-    shuffle join instead of shipping an unbounded table to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

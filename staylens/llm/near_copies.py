@@ -16,6 +16,8 @@ from staylens.llm.components import components
 BANDS, ROWS = 36, 7
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -2 ** 63
+# Rows and shingles of a bucket that are compared in one go.
+BLOCK, BLOCK_SHINGLES = 1_000, 1_000_000
 # ASCII letters and digits and all bytes of longer characters belong to words; other bytes separate them.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -116,8 +118,8 @@ def _signatures(words: int):
                     darts = dart_signature(shingles, weights, BANDS * ROWS).reshape(BANDS, ROWS)
                     bands = mixed((darts * factors).sum(1) + np.arange(BANDS, dtype=np.uint64))
                     node = mixed((mixed(shingles) * np.rint(weights * 1000).astype(np.uint64)).sum(keepdims=True))
-                    rows.append((id_, version, node.view(np.int64)[0], bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "version", "node", "bands"])
+                    rows.append((id_, version, node.view(np.int64)[0], len(shingles), bands.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "version", "node", "size", "bands"])
 
     return sign
 
@@ -137,6 +139,60 @@ def _similar(words: int, least: float):
     return verify
 
 
+def _linked(words: int, least: float):
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        """Links between the groups of a part; texts of one group, at the start or by a link found, are not compared."""
+        # Small groups first: their texts meet all others, and a group's own texts never meet.
+        part = part.iloc[np.argsort(part.groupby("group")["node"].transform("size"), kind="stable")]
+        node, side, group = (part[c].to_numpy(copy=True) for c in ("node", "side", "group"))
+        shingler = Shingler(words)
+        shingles, weights = zip(*map(shingler, part["text"]), strict=True)
+        total = np.array([w.sum() for w in weights])
+        start = np.cumsum([0] + [len(s) for s in shingles])
+        distinct, column = np.unique(np.concatenate(shingles), return_inverse=True)
+        weight, own, links = np.concatenate(weights), np.zeros(len(distinct)), []
+        for i in range(len(node) - 1):
+            later = slice(i + 1, None)
+            open_ = (group[later] != group[i]) & ((side[later] != side[i]) | (side[i] == 0))
+            open_ &= np.minimum(total[later], total[i]) >= least * np.maximum(total[later], total[i]) - 1e-9
+            if open_.any():
+                mine, rest = slice(start[i], start[i + 1]), start[i + 1]
+                own[column[mine]] = weight[mine]
+                both = np.add.reduceat(np.minimum(own[column[rest:]], weight[rest:]), start[i + 1:-1] - rest)
+                own[column[mine]] = 0
+                near = i + 1 + np.flatnonzero(open_ & (both >= least * (total[later] + total[i] - both) - 1e-9))
+                links += [(node[i], node[j]) for j in near]
+                group[np.isin(group, group[near])] = group[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return link
+
+
+def _links_inside(banded: DataFrame, buckets: DataFrame, groups: DataFrame, texts: DataFrame, words: int,
+                  similarity: float) -> DataFrame:
+    """Links between texts of different ``groups`` that share a bucket and are not one of its ends.
+
+    Buckets of the same texts count once.  Large ones are split into blocks, which
+    separate tasks compare two by two.
+    """
+    inner = (banded.join(buckets.filter("n > 3"), "band").filter("node <> low and node <> high")
+             .select("band", "node", "size").distinct().join(groups.toDF("node", "group"), "node", "left")
+             .withColumn("group", F.coalesce("group", "node")))
+    inner = saved(inner, "bucket-texts")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    unsettled = (inner.groupBy("band").agg(blocks.alias("blocks"), F.count("*").alias("n"), F.min("group").alias("first"),
+                                           F.max("group").alias("last"), F.bit_xor(F.xxhash64("node")).alias("texts"))
+                 .filter("first < last").groupBy("n", "texts", "blocks").agg(F.min("band").alias("band")))
+    spread = (inner.join(unsettled.select("band", "blocks"), "band")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("part", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")))
+              .withColumn("side", F.when(F.col("block") == F.col("other"), 0)
+                          .when(F.col("block") < F.col("other"), 1).otherwise(2)))
+    return (spread.select("part", "side", "node", "group").join(texts, "node").groupBy("part")
+            .applyInPandas(_linked(words, similarity), "a long, b long"))
+
+
 def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Every document with ``group_id``, the smallest id of its group of near copies, and ``kept`` for that one.
@@ -144,20 +200,21 @@ def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, i
     Two documents are linked when the weighted Jaccard similarity of their shingles of
     ``words`` words is at least ``similarity``; groups are connected by links.  Texts
     with equal shingles count once.  Signatures are cut into bands; texts that share a
-    band are compared with those of lowest and of highest hash among them, whole text
-    against whole text.  So a bucket of n texts costs 2n comparisons, and all pairs of
-    a bucket of three are compared.  A pair at 0.8 shares no band
+    band are compared, whole text against whole text.  First each meets those of lowest
+    and of highest hash in its bucket, which links most copies; then all pairs of a
+    bucket are compared that are not yet in one group.  A pair at 0.8 shares no band
     once in 5,000 times.  Null and empty texts, and texts without a letter or digit, are
     groups of their own.  Null ids rank lowest; rows that repeat an id and text share a mark.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = {"id": F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), "version": F.xxhash64(text)}
     texts = docs.select(*[c.alias(n) for n, c in key.items()], text.alias("text"))
-    signed = saved(texts.mapInPandas(_signatures(words), "id long, version long, node long, bands array<long>"),
+    signed = saved(texts.mapInPandas(_signatures(words), "id long, version long, node long, size int, bands array<long>"),
                    "signatures")
-    banded = signed.select("node", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    met = banded.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
+    banded = signed.select("node", "size", F.explode("bands").alias("band"))
+    buckets = saved(banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                               F.count("*").alias("n")).filter("low < high"), "buckets")
+    met = banded.join(buckets, "band").select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
     pairs = saved(met.select(F.greatest("node", "end").alias("a"), F.least("node", "end").alias("b")).distinct(), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     wanted = signed.groupBy("node").agg(F.min(F.struct("id", "version")).alias("one")).join(wanted, "node")
@@ -165,8 +222,11 @@ def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, i
     compared = saved(texts.join(wanted, ["id", "version"]).select("node", "text").dropDuplicates(["node"]), "texts")
     both = (pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b"))
     links = both.mapInPandas(_similar(words, similarity), "a long, b long")
+    groups = components(links)
+    inside = _links_inside(banded, buckets, groups, compared, words, similarity)
+    groups = components(groups.toDF("a", "b").union(inside))
     joined = signed.select("id", "version", "node").join(
-        components(links).withColumnRenamed("id", "node"), "node", "left").withColumn("group", F.coalesce("component", "node"))
+        groups.withColumnRenamed("id", "node"), "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = joined.groupBy("group").agg(F.min("id").alias("group_id"), F.count("*").alias("n")).filter("n > 1")
     grouped = joined.join(smallest, "group").select("id", "version", "group_id").distinct()
     rows = packed(docs, **key).join(grouped, ["id", "version"], "left")

@@ -13,6 +13,15 @@ from staylens.llm.common import saved
 from staylens.llm.text_features import trigram_counts
 
 BINS = 8192
+# Codes that stand for a language however few documents declare them; any other needs this share of the documents.
+LANGUAGES = """
+aa ab ae af ak am an ar as av ay az ba be bg bh bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es
+et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj
+kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv
+ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg sh si sk sl sm sn so sq sr ss st su sv sw ta te tg th
+ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+arz ast azb ceb ckb dsb fil fur haw hmn hsb kab lmo mai nds pms sah scn sco szl tyv vec war yue
+""".split()
 LEAST_SHARE = 0.001
 UNKNOWN = "und"
 EFFECTIVE = 100  # trigrams overlap and repeat, so a text counts as this many independent ones at most
@@ -24,11 +33,13 @@ def language_code(declared: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]+)", 1)), F.lit(""))
 
 
-def trigram_model(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages declared on at least ``LEAST_SHARE`` of the documents and log shares of their trigrams.
+def trigram_model(texts: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Declared languages, log shares of their trigrams, and log shares of their documents.
 
+    A declared code counts if it is one of ``LANGUAGES`` or stands on at least ``LEAST_SHARE`` of the documents.
     Every task sums its own documents, so what is shuffled does not depend on their length.
-    The last row is the even distribution, which stands for any other language.
+    The last row is the even distribution, which stands for any other language.  It weighs
+    as much as if all languages were equally common.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -42,13 +53,16 @@ def trigram_model(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     known = texts.filter("declared is not null")
     shares = known.groupBy("declared").agg(F.count("*").alias("n"))
     least = LEAST_SHARE * known.count()
-    usual = sorted(r["declared"] for r in shares.filter(F.col("n") >= least).collect())
+    sizes = {r["declared"]: r["n"] for r in
+             shares.filter(F.col("declared").isin(LANGUAGES) | (F.col("n") >= least)).collect()}
+    usual = sorted(sizes)
     sums = np.full((len(usual) + 1, BINS), 0.5)
     known = known.filter(F.col("declared").isin(usual)).select("declared", "text")
     for r in (known.mapInPandas(count, "language string, bin int, n long").groupBy("language", "bin")
               .agg(F.sum("n").alias("n")).toLocalIterator()):
         sums[usual.index(r["language"]), r["bin"]] += r["n"]
-    return [*usual, UNKNOWN], np.log(sums / sums.sum(1, keepdims=True))
+    common = np.array([*[sizes[x] * len(usual) / sum(sizes.values()) for x in usual], 1.0])
+    return [*usual, UNKNOWN], np.log(sums / sums.sum(1, keepdims=True)), np.log(common / common.sum())
 
 
 def _normal(scores: Column) -> Column:
@@ -78,7 +92,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text: Column | N
     evidence = {"declared": none if declared is None else language_code(declared), "suffix": none if suffix is None
                 else suffix, "domain": none if domain is None else domain, "host": none if host is None else host}
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), *[c.alias(n) for n, c in evidence.items()])
-    languages, shares = trigram_model(texts)
+    languages, shares, common = trigram_model(texts)
     n = len(languages)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +105,9 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text: Column | N
 
     schema = texts.drop("text").schema.simpleString()[7:-1] + ",score:array<double>"
     rows = saved(texts.mapInPandas(weigh, schema), "language-scores")
-    rows = rows.withColumn("first", _normal(F.col("score")))
+    # Without these shares, a rare code declared on texts of a common language would take half of that language.
+    common = F.array(*[F.lit(float(x)) for x in common])
+    rows = rows.withColumn("first", _normal(F.zip_with("score", common, lambda a, b: a + b)))
 
     def sums(prefix: str) -> list[Column]:
         return [F.coalesce(F.sum(F.col("first")[i]), F.lit(0.0)).alias(f"{prefix}{i}") for i in range(n)]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from staylens.llm.exact_copies import mark_exact_copies
 from staylens.llm.language import identify_languages
 from staylens.llm.lines import drop_shared_lines
+from staylens.llm.merkle import dataset_manifest, folded_root, record_digest
 from staylens.llm.mixing import mixture_copies
 from staylens.llm.near_copies import mark_near_copies
+from staylens.llm.nearest import nearest_vectors
 from staylens.llm.packing import pack_documents
 from staylens.llm.private_data import KINDS, find_private_data
 from staylens.llm.quality import score_quality
@@ -98,3 +100,19 @@ def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return find_private_data(load(spark, sf_dir, "documents")).select(
         "doc_id", *[count(k) for k in KINDS], F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all others."""
+    return nearest_vectors(load(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of documents, and whether a copy of each one's text (``copied_text``) still leads to its root."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    copy = record_digest(*[F.col(c) for c in [*fields, "copied_text"]])
+    manifest = dataset_manifest(docs.withColumn("copied_leaf", copy), [*fields, "text"], keep=["copied_leaf"])
+    siblings = F.flatten(F.transform("proof", lambda step: F.array(step["left"], step["right"])))
+    return (manifest.withColumn("folded_root", folded_root(F.col("copied_leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))

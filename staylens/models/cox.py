@@ -104,23 +104,30 @@ def _model_terms(train, d, E, B):
 
 def _cd(Hm: np.ndarray, g: np.ndarray, b0: np.ndarray, n: float, lam: float, alpha: float,
         v: np.ndarray, sweeps: int = 200, tol: float = 1e-10) -> np.ndarray:
-    """Minimise -(g'(b-b0) - (b-b0)'Hm(b-b0)/2)/n + lam sum v(alpha|b| + (1-alpha) b^2/2)."""
-    b = b0.copy()
-    A = Hm / n
-    gn = g / n
-    for _ in range(sweeps):
-        delta = 0.0
-        for j in range(len(b)):
-            if A[j, j] <= 0:
-                continue
-            r = gn[j] - A[j] @ (b - b0) + A[j, j] * b[j]
-            l1 = lam * alpha * v[j]
-            new = math.copysign(max(abs(r) - l1, 0.0), r) / (A[j, j] + lam * (1 - alpha) * v[j])
-            delta = max(delta, abs(new - b[j]))
-            b[j] = new
-        if delta < tol:
-            break
-    return b
+    """Minimise -(g'(b-b0) - (b-b0)'Hm(b-b0)/2)/n + lam sum v(alpha|b| + (1-alpha) b^2/2).
+
+    Sweeps visit the coefficients in use; others join when their gradient exceeds the penalty.
+    """
+    b, A = b0.copy(), Hm / n
+    rest, size = g / n, np.diag(A)
+    l1, l2 = lam * alpha * v, lam * (1 - alpha) * v
+    live = (size > 0) & ((b != 0) | (v == 0))
+    while True:
+        for _ in range(sweeps):
+            delta = 0.0
+            for j in np.flatnonzero(live):
+                z = rest[j] + size[j] * b[j]
+                new = math.copysign(max(abs(z) - l1[j], 0.0), z) / (size[j] + l2[j])
+                if new != b[j]:
+                    rest = rest - A[j] * (new - b[j])
+                    delta = max(delta, abs(new - b[j]))
+                    b[j] = new
+            if delta < tol:
+                break
+        joining = (size > 0) & ~live & (np.abs(rest) > l1 + tol)
+        if not joining.any():
+            return b
+        live |= joining
 
 
 def cox_path(data: CoxData, v: np.ndarray, alpha: float = 0.5, nlambda: int = 100, ratio: float = 1e-4,

@@ -145,41 +145,53 @@ def aic_gaussian(rss: float, n: float, rank: int) -> float:
     return n * math.log(rss / n) + n + n * math.log(2 * math.pi) + 2 * (rank + 1)
 
 
+def sweep(A: np.ndarray, k: int, enter: bool) -> None:
+    """Let column ``k`` enter or leave the model held in the swept Gram matrix ``A``, in place."""
+    pivot, c = A[k, k], A[:, k].copy()
+    A -= np.outer(c, c / pivot)
+    A[k, :] = A[:, k] = c / pivot if enter else -c / pivot
+    A[k, k] = -1 / pivot
+
+
+def swap_columns(A: np.ndarray, cols: list[int], enter: bool, least: np.ndarray) -> int:
+    """Move ``cols`` into or out of the model of ``A``; returns how many moved, as dependent ones stay out."""
+    moved = 0
+    for k in cols:
+        if A[k, k] > least[k] if enter else A[k, k] < 0:
+            sweep(A, k, enter)
+            moved += 1
+    return moved
+
+
 def stepwise_aic(G: np.ndarray, design: Design) -> list[tuple]:
     """Bidirectional stepwise search over whole data variables by AIC, from the knowledge model.
 
-    Every candidate model is solved from the same Gram matrix.  Returns step
-    rows (step, action, variable, df, rss, resid_df, aic); the knowledge
+    Every candidate model comes from the same Gram matrix, swept by the columns of the
+    current model: the rows of one variable and the response tell what moving it would do.
+    Returns step rows (step, action, variable, df, rss, resid_df, aic); the knowledge
     variables are never dropped.
     """
-    n = G[0, 0]
-    base = [0] + [j + 1 for j, t in enumerate(design.terms) if t.role == "knowledge"]
-    data_vars = design.variables("data")
-    cols_of = {v: [j + 1 for j in design.term_index(v)] for v in data_vars}
-
-    def fit(chosen):
-        cols = base + [c for v in data_vars if v in chosen for c in cols_of[v]]
-        _, _, active, rss = solve_gram(G, shifts_of(design), 0.0, cols)
-        return rss, len(active)
-
+    n, y = G[0, 0], len(G) - 1
+    least = ALIAS_TOL * np.diag(G)
+    cols_of = {v: [j + 1 for j in design.term_index(v)] for v in design.variables("data")}
+    A = G.astype(float).copy()
+    rank = swap_columns(A, [0] + [j + 1 for j, t in enumerate(design.terms) if t.role == "knowledge"], True, least)
     chosen: set[str] = set()
-    rss, rank = fit(chosen)
-    aic = aic_gaussian(rss, n, rank)
-    rows = [(0, None, None, None, float(rss), int(n - rank), float(aic))]
-    step = 0
+    aic = aic_gaussian(A[y, y], n, rank)
+    rows = [(0, None, None, None, float(A[y, y]), int(n - rank), float(aic))]
     while True:
         best = None
-        for v in data_vars:
-            trial = chosen - {v} if v in chosen else chosen | {v}
-            r, k = fit(trial)
-            a = aic_gaussian(r, n, k)
+        for v, cols in cols_of.items():
+            part = np.array([*cols, y])
+            trial, enter = A[np.ix_(part, part)], v not in chosen
+            moved = swap_columns(trial, range(len(cols)), enter, least[part])
+            a = aic_gaussian(max(trial[-1, -1], 1e-300), n, rank + moved if enter else rank - moved)
             if best is None or a < best[0] - 1e-9:
-                best = (a, v, r, k, "drop" if v in chosen else "add")
+                best = (a, v, enter)
         if best is None or best[0] >= aic - 1e-9:
-            break
-        a, v, r, k, action = best
-        chosen = chosen - {v} if action == "drop" else chosen | {v}
-        step += 1
-        aic, rss, rank = a, r, k
-        rows.append((step, action, v, len(cols_of[v]), float(rss), int(n - rank), float(aic)))
-    return rows
+            return rows
+        aic, v, enter = best
+        moved = swap_columns(A, cols_of[v], enter, least)
+        rank += moved if enter else -moved
+        chosen ^= {v}
+        rows.append((len(rows), "add" if enter else "drop", v, len(cols_of[v]), float(A[y, y]), int(n - rank), float(aic)))

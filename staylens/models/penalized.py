@@ -139,14 +139,21 @@ def lambda_grid(lmax: float, n: float, p: int, count: int = 100) -> np.ndarray:
 
 def enet_path(m: Moments, v: np.ndarray, lambdas: np.ndarray, alpha: float = 0.5,
               pen: str = "enet", gamma: float = 3.0) -> tuple[np.ndarray, np.ndarray, list[bool]]:
-    """Coefficients (slopes) and intercepts along ``lambdas`` with warm starts."""
+    """Coefficients (slopes) and intercepts along ``lambdas`` with warm starts.
+
+    A few rough sweeps mostly find which elastic-net coefficients are in use; those are then
+    solved for exactly, and only if that is no optimum do the sweeps go on.
+    """
     B = np.zeros((len(lambdas), len(m.c)))
     conv = []
     b = None
     for i, lam in enumerate(lambdas):
-        b, ok = coordinate_descent(m.C, m.c, v, lam, alpha, pen, gamma, b)
-        if pen == "enet":
-            b = polish_enet(m.C, m.c, v, lam, alpha, b)
+        for tol in (1e-3, 1e-6, 1e-12) if pen == "enet" else (1e-12,):
+            b, ok = coordinate_descent(m.C, m.c, v, lam, alpha, pen, gamma, b, tol)
+            rough = b
+            b = polish_enet(m.C, m.c, v, lam, alpha, b) if pen == "enet" else b
+            if b is not rough:
+                break
         B[i] = b
         conv.append(ok)
     a0 = m.ybar - B @ m.xbar

@@ -16,7 +16,7 @@ from math import ceil, exp, factorial, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.session import col, run_folder
@@ -301,6 +301,12 @@ def grow_forest(train: DataFrame, features: list[str], key: str, time: str, even
     return SurvivalForest(nodes, features, trees, path)
 
 
+def load_forest(spark: SparkSession, path: str, features: list[str]) -> SurvivalForest:
+    """A forest that ``grow_forest`` saved at ``path``."""
+    nodes = spark.read.parquet(f"{path}/nodes")
+    return SurvivalForest(nodes, features, nodes.agg(F.max("tree")).first()[0] + 1, path)
+
+
 def _leaves(rows: DataFrame, depth: int) -> DataFrame:
     """Leaves of large nodes that no cut may split, from their counts by day."""
     node = Window.partitionBy("tree", "node")

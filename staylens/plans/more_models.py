@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from staylens.functions.stats import normal_two_sided
 from staylens.models import glm as G
 from staylens.models import linear as L
+from staylens.models.cox import CoxData, cox_path
 from staylens.models.gram import gram_pass
+from staylens.models.penalized import rescale_penalty
+from staylens.operators import sampling as S
 from staylens.operators.design import INTERCEPT, Design, fit_design
 from staylens.plans import model_jobs as M
-from staylens.plans.prep_jobs import test_rows, training_rows
+from staylens.plans.prep_jobs import SEED, test_rows, training_rows
 from staylens.plans.stays import DATA, KNOWLEDGE, RESPONSE, StayData
 from staylens.session import col
 
@@ -200,19 +203,9 @@ def joint_normal_probit(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- Cox elastic net
 
-def cox_elastic_net_path(spark: SparkSession, root: str, alpha: float = 0.5, folds: int = 10) -> DataFrame:
-    """Cox elastic-net path for time to in-hospital death with ten-fold cross-validated deviance.
-
-    Time is the length of stay, survivors are censored at it; no intercept,
-    columns not standardised, knowledge terms unpenalised.
-    """
-    from staylens.models.cox import CoxData, cox_path
-    from staylens.models.penalized import rescale_penalty
-    from staylens.operators import sampling as S
-    from staylens.plans.prep_jobs import SEED
-    sd = StayData(spark, root)
-    rows = M.model_rows(sd, extra=[EVENT])
-    d = fit_design(rows, M.PREDICTORS)
+def cox_fit(rows: DataFrame, d: Design, alpha: float = 0.5, folds: int = 10, **path):
+    """Lambdas, coefficients (all rows first, then each fold's model) and held-out deviance per fold of a Cox path."""
+    spark = rows.sparkSession
     times = sorted(r[0] for r in rows.select(col(RESPONSE).cast("double")).distinct().collect())
     if len(times) > 200_000:
         raise ValueError("too many distinct times; round times to a grid first")
@@ -222,8 +215,18 @@ def cox_elastic_net_path(spark: SparkSession, root: str, alpha: float = 0.5, fol
     xs = d.columns(shifted=True)
     comp, _, _ = G.compress(folded, xs, [F.col("_k"), col(EVENT), F.col("fold")])
     data = CoxData(comp, len(xs), np.array(times), folds)
-    v = rescale_penalty(d.penalty)
-    lams, path, dev = cox_path(data, v, alpha)
+    return cox_path(data, rescale_penalty(d.penalty), alpha, **path)
+
+
+def cox_elastic_net_path(spark: SparkSession, root: str, alpha: float = 0.5, folds: int = 10) -> DataFrame:
+    """Cox elastic-net path for time to in-hospital death with ten-fold cross-validated deviance.
+
+    Time is the length of stay, survivors are censored at it; no intercept,
+    columns not standardised, knowledge terms unpenalised.
+    """
+    rows = M.model_rows(StayData(spark, root), extra=[EVENT])
+    d = fit_design(rows, M.PREDICTORS)
+    lams, path, dev = cox_fit(rows, d, alpha, folds)
     cv = dev.mean(axis=1)
     out = [(i + 1, float(lam), t.name, float(path[i, 0, j]), float(cv[i]))
            for i, lam in enumerate(lams) for j, t in enumerate(d.terms)]
@@ -242,7 +245,6 @@ def bayesian_quantile(spark: SparkSession, root: str, tau: float = TAU, draws: i
     than one shard whatever the table size.
     """
     from staylens.models import bayes_quantile as BQ
-    from staylens.plans.prep_jobs import SEED
     rows = M.model_rows(StayData(spark, root))
     d = fit_design(rows, M.PREDICTORS)
     table = rows.select(col("KEYCSV"), col(RESPONSE), *d.columns())

@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 
 from staylens.models import linear as L
 from staylens.models import penalized as PZ
+from staylens.models.fitted import (REGRESSION_FOREST, SURVIVAL_FOREST, assembled, design_features, forest_model,
+                                    linear_model, score_model)
+from staylens.models.survival_forest import grow_forest
 from staylens.operators import sampling as S
+from staylens.operators.evaluation import concordance
 from staylens.operators.design import INTERCEPT, complete_rows, fit_design
 from staylens.operators.profile import cardinality_profile
 from staylens.operators.screening import spearman_screen as screen_by_spearman
+from staylens.plans import forest_jobs as FJ
 from staylens.plans import model_jobs as M
+from staylens.plans.more_models import EVENT, cox_fit
 from staylens.plans.prep_jobs import FOLDS, SEED, TEST_SHARE, training_rows
 from staylens.plans.screen import kept_data_features, sparse_feature_decision
 from staylens.plans.stays import KEY, RESPONSE, StayData
@@ -137,13 +143,21 @@ def _ols_stage(rows: DataFrame, ctx: RunContext) -> dict[str, DataFrame]:
     fit = L.ols_from_gram(L.gram_for(rows, d, ctx.response)[0], d)
     tab = ctx.spark.createDataFrame(fit.table(), "term string, estimate double, std_error double, "
                                                  "t_value double, p_value double")
-    return {"coefficients": tab}
+    return {"coefficients": tab, "model": linear_model(ctx.spark, d, fit.beta)}
 
 
 def _stepwise_stage(rows: DataFrame, ctx: RunContext) -> dict[str, DataFrame]:
     d = _design_for(rows, ctx)
-    steps = L.stepwise_aic(L.gram_for(rows, d, ctx.response)[0], d)
-    return {"steps": ctx.spark.createDataFrame(steps, "step int, action string, variable string, df int, "
+    gram = L.gram_for(rows, d, ctx.response)[0]
+    steps = L.stepwise_aic(gram, d)
+    chosen: set[str] = set()
+    for _, _, variable, *_ in steps[1:]:
+        chosen ^= {variable}  # each step adds the variable or drops it
+    fit = L.ols_from_gram(gram, d, [0, *[j + 1 for j, t in enumerate(d.terms) if t.role == "knowledge" or t.variable in chosen]])
+    coefficients = [row for row in fit.table() if row[1] is not None]
+    return {"coefficients": ctx.spark.createDataFrame(coefficients, "term string, estimate double, std_error double, "
+                                                                    "t_value double, p_value double"),
+            "model": linear_model(ctx.spark, d, fit.beta), "steps": ctx.spark.createDataFrame(steps, "step int, action string, variable string, df int, "
                                                       "rss double, resid_df bigint, aic double")}
 
 
@@ -165,13 +179,68 @@ def _enet_stage(rows: DataFrame, ctx: RunContext, alpha: float = 0.5, folds: int
     coefs = [(INTERCEPT, float(icpt[best]))] + [(t.name, float(B[best, j])) for j, t in enumerate(d.terms)]
     curve = [(i + 1, float(l), float(mean[i]), float(se[i]), i == best, i == one) for i, l in enumerate(lams)]
     return {"coefficients": ctx.spark.createDataFrame(coefs, "term string, estimate double"),
-            "cv_curve": ctx.spark.createDataFrame(curve, "lambda_index int, lambda double, cv_mean double, "
+            "model": linear_model(ctx.spark, d, np.r_[icpt[best], B[best]]), "cv_curve": ctx.spark.createDataFrame(curve, "lambda_index int, lambda double, cv_mean double, "
                                                          "cv_se double, is_min boolean, is_1se boolean")}
 
 
+def _group_stage(rows: DataFrame, ctx: RunContext, penalty: str = "cMCP", alpha: float = M.GROUP_ALPHA,
+                 lambdas: int = 100) -> dict[str, DataFrame]:
+    """Group-penalised path of which the least GCV chooses the model."""
+    d = _design_for(rows, ctx)
+    gram = L.gram_for(rows, d, ctx.response)[0]
+    m, groups = PZ.moments(gram), d.groups
+    lams = PZ.lambda_grid(PZ.group_lambda_max(m, groups, penalty, alpha) * 1.0001, m.n, len(groups), lambdas)
+    B, a0, _ = PZ.group_descent(m, groups, lams, penalty, alpha=alpha)
+    gcv = PZ.criteria(gram, a0, B, (1 + (B != 0).sum(axis=1)).astype(float))["gcv"]
+    best = int(np.argmin(gcv))
+    beta = np.r_[PZ.original_intercepts(a0, B, d)[best], B[best]]
+    path = [(i + 1, float(lam), float(g), i == best) for i, (lam, g) in enumerate(zip(lams, gcv, strict=True))]
+    return {"coefficients": _coefficient_table(ctx, d, beta), "model": linear_model(ctx.spark, d, beta),
+            "criterion": ctx.spark.createDataFrame(path, "lambda_index int, lambda double, gcv double, chosen boolean")}
+
+
+def _coefficient_table(ctx: RunContext, d, beta: np.ndarray) -> DataFrame:
+    return ctx.spark.createDataFrame(list(zip([INTERCEPT, *d.names], map(float, beta), strict=True)),
+                                     "term string, estimate double")
+
+
+def _cox_stage(rows: DataFrame, ctx: RunContext, alpha: float = 0.5, folds: int = 5, lambdas: int = 20,
+               ratio: float = 0.05) -> dict[str, DataFrame]:
+    """Cox path of which the least held-out deviance chooses the model; the prediction is the log hazard ratio."""
+    d = _design_for(rows, ctx)
+    lams, path, deviance = cox_fit(rows, d, alpha, folds, nlambda=lambdas, ratio=ratio)
+    mean = deviance.mean(axis=1)
+    beta = np.r_[0.0, path[int(np.argmin(mean)), 0]]
+    curve = [(i + 1, float(lam), float(m)) for i, (lam, m) in enumerate(zip(lams, mean, strict=True))]
+    return {"coefficients": _coefficient_table(ctx, d, beta), "model": linear_model(ctx.spark, d, beta),
+            "cv_curve": ctx.spark.createDataFrame(curve, "lambda_index int, lambda double, cv_mean double")}
+
+
+def _random_forest_stage(rows: DataFrame, ctx: RunContext, trees: int = 1000, seed: int = SEED) -> dict[str, DataFrame]:
+    d = _design_for(rows, ctx)
+    features, names = design_features(rows, d, ctx.response)
+    path = run_folder(ctx.spark, "random_forest")
+    features = assembled(features.withColumnRenamed(ctx.response, "label"), names).select("label", "features").persist()
+    FJ.regression_learner(trees, "onethird", "label", seed).fit(features).write().save(path)
+    features.unpersist()
+    return {"model": forest_model(ctx.spark, REGRESSION_FOREST, d, path)}
+
+
+def _survival_forest_stage(rows: DataFrame, ctx: RunContext, trees: int = 1000) -> dict[str, DataFrame]:
+    d = _design_for(rows, ctx)
+    features, names = design_features(rows, d, KEY, ctx.response, EVENT)
+    forest = grow_forest(features, names, KEY, ctx.response, EVENT, trees)
+    return {"model": forest_model(ctx.spark, SURVIVAL_FOREST, d, forest.path)}
+
+
 register_stage("spearman", "screen", _spearman_stage, cutoff=CUTOFF)
 register_stage("ols", "model", _ols_stage)
 register_stage("stepwise_aic", "model", _stepwise_stage)
+register_stage("stepwise", "model", _stepwise_stage)
+register_stage("group_penalized", "model", _group_stage)
+register_stage("cox_elastic_net", "model", _cox_stage)
+register_stage("random_forest", "model", _random_forest_stage)
+register_stage("survival_forest", "model", _survival_forest_stage)
 register_stage("elastic_net", "model", _enet_stage, alpha=0.5, folds=FOLDS, seed=SEED)
 
 
@@ -186,6 +255,17 @@ def modelling_run(spark: SparkSession, root: str, spec_name: str = SPEC, model:
     Results are written at ``prefix/module/<result>``, replacing earlier runs.
     """
     settings = settings or {}
+    rows, _, ctx, results = prepared_rows(spark, root, spec_name, screener, test_share, seed, settings)
+    rows = rows.persist()
+    st = REGISTRY[model]
+    results.update(st.run(rows, ctx, **{**st.defaults, **settings.get(model, {})}))
+    prefix = prefix or run_folder(spark, "runs")
+    return save_results(spark, prefix, module or f"{screener or 'none'}_{model}", results)
+
+
+def prepared_rows(spark: SparkSession, root: str, spec_name: str, screener: str | None, test_share: float, seed: int,
+                  settings: dict, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame, RunContext, dict]:
+    """What every model of a run starts from: complete training and test rows, the predictors, and results so far."""
     sd = StayData(spark, root)
     if spec_name == "icu_los":
         from staylens.operators import icu as I
@@ -193,7 +273,7 @@ def modelling_run(spark: SparkSession, root: str, spec_name: str = SPEC, model:
         table = I.status_flags(I.coerce_numbers(sd.icu))
         key = "patientUnitStayID"
     else:
-        table, vs = sd.model_table(spec_name)
+        table, vs = sd.model_table(spec_name, extra)
         key = KEY
     if not vs.responses:
         raise ValueError(f"spec {spec_name!r} names no response")
@@ -215,12 +295,47 @@ def modelling_run(spark: SparkSession, root: str, spec_name: str = SPEC, model:
         chosen, screen_table = st.run(train, ctx, **{**st.defaults, **settings.get(screener, {})})
         results["screening"] = screen_table
         ctx.data = [(n, kinds[n]) for n in chosen]
-    rows = complete_rows(train, [response] + [n for n, _ in ctx.knowledge + ctx.data])
-    rows = _drop_constants(rows, ctx).persist()
-    st = REGISTRY[model]
-    results.update(st.run(rows, ctx, **{**st.defaults, **settings.get(model, {})}))
-    prefix = prefix or run_folder(spark, "runs")
-    return save_results(spark, prefix, module or f"{screener or 'none'}_{model}", results)
+    names = [response] + [n for n, _ in ctx.knowledge + ctx.data]
+    rows = _drop_constants(complete_rows(train, names), ctx)
+    test = table.join(split.filter("is_test").select(key), key, "left_semi")
+    return rows, complete_rows(test, names), ctx, results
+
+
+# The catalogued models and the measure that fits what they predict.
+CATALOGUE = {"random_forest": "mse", "survival_forest": "concordance", "stepwise": "mse", "group_penalized": "mse",
+             "cox_elastic_net": "concordance", "elastic_net": "mse"}
+
+
+def compare_models(spark: SparkSession, root: str, prefix: str | None = None, settings: dict | None = None) -> DataFrame:
+    """Every catalogued model, fitted on the same training stays, saved, and measured on the same held-out stays.
+
+    Models of length of stay show their squared error beside that of the training mean,
+    models of time to death their concordance beside 0.5.  The regression forest has 100 trees
+    unless ``settings`` say otherwise.
+    """
+    settings = {"random_forest": {"trees": 100}, **(settings or {})}
+    prefix = prefix or run_folder(spark, "comparison")
+    rows, test, ctx, results = prepared_rows(spark, root, SPEC, "spearman", TEST_SHARE, SEED, settings, [EVENT])
+    used = [col(n) for n in dict.fromkeys([KEY, ctx.response, EVENT, *[n for n, _ in ctx.knowledge + ctx.data]])]
+    for name, part in (("train", rows), ("test", test)):
+        part.select(*used).write.parquet(f"{prefix}/rows/{name}")
+    rows, test = (spark.read.parquet(f"{prefix}/rows/{name}").persist() for name in ("train", "test"))
+    counts = rows.count(), test.count()
+    mean = rows.agg(F.avg(col(ctx.response))).first()[0] or 0.0
+    found = []
+    for name, metric in CATALOGUE.items():
+        stage = REGISTRY[name]
+        fitted = stage.run(rows, ctx, **{**stage.defaults, **settings.get(name, {})})
+        save_results(spark, prefix, name, {**results, **fitted})
+        scores = score_model(spark.read.parquet(f"{prefix}/{name}/model"), test, KEY).join(
+            test.select(KEY, col(ctx.response).alias("time"), EVENT), KEY)
+        if metric == "concordance":
+            value, baseline = concordance(scores, "time", EVENT, "prediction")[0], 0.5
+        else:
+            errors = [F.avg((F.col("time") - p) ** 2) for p in (F.col("prediction"), F.lit(mean))]
+            value, baseline = scores.agg(*errors).first()
+        found.append((name, metric, *counts, value, baseline))
+    return spark.createDataFrame(found, "model string, metric string, n_train long, n_test long, value double, baseline double")
 
 
 def _drop_constants(rows: DataFrame, ctx: RunContext) -> DataFrame:
@@ -329,8 +444,7 @@ def screen_and_fit_cv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Held-out MSE and R^2 of least squares, probit misclassification and survival-forest concordance."""
-    from staylens.operators.evaluation import concordance, regression_metrics
-    from staylens.plans import forest_jobs as FJ
+    from staylens.operators.evaluation import regression_metrics
     from staylens.plans import more_models as X
     sd = StayData(spark, root)
     rows, path = M._saved_ols(spark, sd)

@@ -19,7 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     When it is unset and the session runs in local mode, a fresh folder is
-    made and registered; on a cluster an unset value is an error, because a
+    made and set as the context's checkpoint folder; on a cluster an unset value is an error, because a
     machine-local folder is not visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,7 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         path = tempfile.mkdtemp(prefix="staylens-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

@@ -17,6 +17,8 @@ from staylens.llm.common import numbered, saved
 
 # How byte-level BPE cuts a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The one token that is not made of merges; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 CACHE_WORDS = 1_000_000
 
@@ -33,11 +35,12 @@ class WordEncoder(dict):
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: len(ranks)})
         self.odd_space = re.compile(r" (?=\s|$)")
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encoding.encode_to_numpy(word, disallowed_special=()).astype("<u4").tobytes()
+        ids = self.encoding.encode_to_numpy(word, allowed_special="all").astype("<u4").tobytes()
         if len(self) >= CACHE_WORDS:
             self.clear()
         self[word] = ids
@@ -46,7 +49,7 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         if self.odd_space.search(text):
-            return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
         first, *words = text.split(" ")
         return self[first] + b"".join([self[" " + w] for w in words])
 

@@ -256,7 +256,7 @@ def group_descent(m: Moments, groups: list[int], lambdas: np.ndarray, penalty: s
     C = m.C / np.outer(sd, sd)
     c = m.c / sd
     g = np.asarray(groups)
-    ids = sorted(set(groups) - {0})
+    ids, sizes = sorted(set(groups) - {0}), np.bincount(g)
     p = len(c)
     out = np.zeros((len(lambdas), p))
     b = np.zeros(p)
@@ -290,22 +290,23 @@ def group_descent(m: Moments, groups: list[int], lambdas: np.ndarray, penalty: s
                     b[idx] = nb
                     delta = max(delta, d)
             else:
-                for j in range(p):
-                    k = g[j]
-                    z = c[j] - C[j] @ b + C[j, j] * b[j]
+                # The gradient and each group's penalty follow the coefficients as they change.
+                l1, rest = lam * alpha, c - C @ b
+                inner = np.bincount(g, [_mcp(abs(x), l1, gamma) for x in b], len(sizes))
+                for j, k in enumerate(groups):
+                    z = rest[j] + C[j, j] * b[j]
                     if k == 0:
                         nb = z / C[j, j]
                     else:
                         # Soft threshold at the slope of the whole group's penalty, taken at the current coefficients
-                        l1 = lam * alpha
-                        idx = np.where(g == k)[0]
-                        inner = sum(_mcp(abs(b[i]), l1, gamma) for i in idx)
-                        outer = max(0.0, 1 - inner / (gamma * len(idx) * l1 * l1 / 2))
+                        outer = max(0.0, 1 - inner[k] / (gamma * sizes[k] * l1 * l1 / 2))
                         slope = outer * max(0.0, l1 - abs(b[j]) / gamma)
                         nb = math.copysign(max(abs(z) - slope, 0.0), z) / (C[j, j] + lam * (1 - alpha))
-                    d = abs(nb - b[j])
-                    b[j] = nb
-                    delta = max(delta, d)
+                    if nb != b[j]:
+                        rest -= C[j] * (nb - b[j])
+                        inner[k] += _mcp(abs(nb), l1, gamma) - _mcp(abs(b[j]), l1, gamma)
+                        delta = max(delta, abs(nb - b[j]))
+                        b[j] = nb
             if delta < tol:
                 ok = True
                 break

@@ -190,7 +190,7 @@ def _group_stage(rows: DataFrame, ctx: RunContext, penalty: str = "cMCP", alpha:
     gram = L.gram_for(rows, d, ctx.response)[0]
     m, groups = PZ.moments(gram), d.groups
     lams = PZ.lambda_grid(PZ.group_lambda_max(m, groups, penalty, alpha) * 1.0001, m.n, len(groups), lambdas)
-    B, a0, _ = PZ.group_descent(m, groups, lams, penalty, alpha=alpha)
+    B, a0, _ = PZ.group_descent(m, groups, lams, penalty, alpha=alpha, tol=1e-6)
     gcv = PZ.criteria(gram, a0, B, (1 + (B != 0).sum(axis=1)).astype(float))["gcv"]
     best = int(np.argmin(gcv))
     beta = np.r_[PZ.original_intercepts(a0, B, d)[best], B[best]]
@@ -310,10 +310,10 @@ def compare_models(spark: SparkSession, root: str, prefix: str | None = None, se
     """Every catalogued model, fitted on the same training stays, saved, and measured on the same held-out stays.
 
     Models of length of stay show their squared error beside that of the training mean,
-    models of time to death their concordance beside 0.5.  The regression forest has 100 trees
-    unless ``settings`` say otherwise.
+    models of time to death their concordance beside 0.5.  Unless ``settings`` say otherwise, the
+    regression forest has 100 trees and the group-penalised path 20 lambdas.
     """
-    settings = {"random_forest": {"trees": 100}, **(settings or {})}
+    settings = {"random_forest": {"trees": 100}, "group_penalized": {"lambdas": 20}, **(settings or {})}
     prefix = prefix or run_folder(spark, "comparison")
     rows, test, ctx, results = prepared_rows(spark, root, SPEC, "spearman", TEST_SHARE, SEED, settings, [EVENT])
     used = [col(n) for n in dict.fromkeys([KEY, ctx.response, EVENT, *[n for n, _ in ctx.knowledge + ctx.data]])]

@@ -204,8 +204,8 @@ def _coefficient_table(ctx: RunContext, d, beta: np.ndarray) -> DataFrame:
                                      "term string, estimate double")
 
 
-def _cox_stage(rows: DataFrame, ctx: RunContext, alpha: float = 0.5, folds: int = 5, lambdas: int = 20,
-               ratio: float = 0.05) -> dict[str, DataFrame]:
+def _cox_stage(rows: DataFrame, ctx: RunContext, alpha: float = 0.5, folds: int = 3, lambdas: int = 10,
+               ratio: float = 0.1) -> dict[str, DataFrame]:
     """Cox path of which the least held-out deviance chooses the model; the prediction is the log hazard ratio."""
     d = _design_for(rows, ctx)
     lams, path, deviance = cox_fit(rows, d, alpha, folds, nlambda=lambdas, ratio=ratio)

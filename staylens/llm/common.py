@@ -36,6 +36,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_in(df: DataFrame, wanted: DataFrame, keys: list[str], words: int = 2 ** 19) -> DataFrame:
+    """``df`` without most of the rows whose ``keys`` are not in ``wanted``, found before anything of ``df`` is shuffled.
+
+    Every wanted row sets one bit, chosen by hash, of a map that goes to all tasks and
+    has at most ``words`` rows of 64 bits.  No wanted row is lost; others stay when they
+    hit a set bit, so a join has to follow.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * words))
+    bits = (wanted.select(F.shiftright(place, 6).alias("_word"), place.bitwiseAND(F.lit(63)).cast("int").alias("_bit"))
+            .groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")))
+    return (df.withColumn("_place", place).withColumn("_word", F.shiftright("_place", 6)).join(F.broadcast(bits), "_word")
+            .filter(F.getbit("_bits", F.col("_place").bitwiseAND(F.lit(63)).cast("int")) == 1).select(df.columns))
+
+
 def unit_draw(seed: int, *keys: Column) -> Column:
     """A repeatable draw in [0, 1) from a seed and key columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) * F.lit(2.0 ** -53)

@@ -7,15 +7,17 @@ from math import ceil, exp, factorial, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.common import packed, saved, unpacked
+from staylens.llm.common import likely_in, packed, saved, unpacked
 from staylens.llm.components import components
 
 BANDS, ROWS = 36, 7
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -2 ** 63
+# Texts looked at to find bands that very many texts share, and how many of these make such a band.
+SAMPLE, FREQUENT = 20_000, 20
 # Rows and shingles of a bucket that are compared in one go.
 BLOCK, BLOCK_SHINGLES = 1_000, 1_000_000
 # ASCII letters and digits and all bytes of longer characters belong to words; other bytes separate them.
@@ -109,21 +111,43 @@ def _signatures(words: int):
     factors = mixed(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(words)
+        """Nodes and bands; of texts with equal shingles only the first in a task has bands."""
+        shingler, signed = Shingler(words), set()
         for batch in batches:
             rows = []
             for id_, version, text in zip(batch["id"], batch["version"], batch["text"], strict=True):
                 shingles, weights = shingler(text)
-                if len(shingles):
+                if not len(shingles):
+                    continue
+                node = mixed((mixed(shingles) * np.rint(weights * 1000).astype(np.uint64)).sum(keepdims=True))
+                node, bands = int(node.view(np.int64)[0]), None
+                if node not in signed:
+                    signed.add(node)
                     darts = dart_signature(shingles, weights, BANDS * ROWS).reshape(BANDS, ROWS)
-                    bands = mixed((darts * factors).sum(1) + np.arange(BANDS, dtype=np.uint64))
-                    node = mixed((mixed(shingles) * np.rint(weights * 1000).astype(np.uint64)).sum(keepdims=True))
-                    rows.append((id_, version, node.view(np.int64)[0], len(shingles), bands.view(np.int64)))
+                    bands = mixed((darts * factors).sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                rows.append((id_, version, node, len(shingles), bands))
             yield pd.DataFrame(rows, columns=["id", "version", "node", "size", "bands"])
 
     return sign
 
 
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """``band``, ``node`` and ``size`` of the texts that share a band with another.
+
+    Bands are shuffled once.  Those that are frequent in a sample are spread over
+    several tasks and kept without being counted.
+    """
+    banded = signed.select("node", "size", F.explode("bands").alias("band"))
+    step = ceil(signed.count() / SAMPLE) or 1
+    frequent = (signed.filter(F.pmod(F.xxhash64("id", "version"), F.lit(step)) == 0).select(F.explode("bands").alias("band"))
+                .groupBy("band").agg(F.floor(F.count("*") / FREQUENT).alias("parts")).filter("parts > 0"))
+    spread = banded.join(F.broadcast(frequent), "band", "left").withColumn(
+        "part", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))
+    same = Window.partitionBy("band", "part")
+    return (spread.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+            .filter("low < high or parts is not null").select("band", "node", "size"))
+
+
 def _similar(words: int, least: float):
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
@@ -211,7 +235,7 @@ def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, i
     texts = docs.select(*[c.alias(n) for n, c in key.items()], text.alias("text"))
     signed = saved(texts.mapInPandas(_signatures(words), "id long, version long, node long, size int, bands array<long>"),
                    "signatures")
-    banded = signed.select("node", "size", F.explode("bands").alias("band"))
+    banded = saved(_shared_bands(signed), "shared-bands")
     buckets = saved(banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                                F.count("*").alias("n")).filter("low < high"), "buckets")
     met = banded.join(buckets, "band").select("node", F.explode(F.array("low", "high")).alias("end")).filter("node <> end")
@@ -219,7 +243,8 @@ def mark_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5, i
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     wanted = signed.groupBy("node").agg(F.min(F.struct("id", "version")).alias("one")).join(wanted, "node")
     wanted = saved(wanted.select("node", "one.*"), "compared")
-    compared = saved(texts.join(wanted, ["id", "version"]).select("node", "text").dropDuplicates(["node"]), "texts")
+    compared = likely_in(texts, wanted, ["id", "version"]).join(wanted, ["id", "version"])
+    compared = saved(compared.dropDuplicates(["id", "version"]).select("node", "text"), "texts")
     both = (pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b"))
     links = both.mapInPandas(_similar(words, similarity), "a long, b long")
     groups = components(links)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.stats import normal_quantile
+
 _erfc = np.frompyfunc(math.erfc, 1, 1)
 
 
@@ -114,6 +116,104 @@ def quantile_mm(rows: DataFrame, p: int, tau: float = 0.5, penalty: np.ndarray |
     return best[0], best[1], it
 
 
+def quantile_refined(rows: DataFrame, p: int, beta: np.ndarray, tau: float = 0.5, near: int = 5_000,
+                     rounds: int = 20) -> tuple[np.ndarray, float]:
+    """A quantile fit brought to its optimum, and its objective; ``rows`` as for ``quantile_mm``.
+
+    Only rows close to the fitted plane can change sides.  The others add a linear term,
+    which one pass sums; the ``near`` closest rows are solved on the driver.  Steps towards
+    that solution are measured over all rows, and the best is taken, until none is better.
+    """
+    def losses(tried: np.ndarray) -> np.ndarray:
+        return sum_pass(rows, len(tried), lambda a: a[:, p + 1] @ check_loss(a[:, p, None] - a[:, :p] @ tried.T, tau))
+
+    best = losses(beta[None])[0]
+    for _ in range(rounds):
+        residual = F.col("_y0")
+        for i, b in enumerate(beta):
+            residual = residual - F.lit(float(b)) * F.col(f"_x{i}")
+        measured = rows.withColumn("_r", residual)
+        close = measured.withColumn("_d", F.abs("_r")).orderBy("_d", *rows.columns).limit(near).toPandas().to_numpy(float)
+        edge = close[-1, -1] if len(close) == near else math.inf
+        close = close[close[:, -1] < edge]
+        if not len(close):
+            break
+        pull = sum_pass(measured, p, lambda a, edge=edge: a[:, :p].T @ (
+            a[:, p + 1] * (np.abs(a[:, -1]) >= edge) * (tau - (a[:, -1] < 0))))
+        found = _least_near(close[:, :p], close[:, p], close[:, p + 1], pull, beta, tau)
+        tried = beta + 0.5 ** np.arange(12)[:, None] * (found - beta)
+        values = losses(tried)
+        now, found = values.min(), tried[values.argmin()]
+        if now >= best:
+            break
+        gain, best, beta = best - now, now, found
+        if gain <= 1e-7 * best:
+            break
+    return beta, best
+
+
+def _least_near(X: np.ndarray, y: np.ndarray, c: np.ndarray, pull: np.ndarray, b: np.ndarray, tau: float,
+                steps: int = 400) -> np.ndarray:
+    """Coefficients of least check loss less ``pull`` times them, by ever sharper smooth bounds of the loss."""
+    size = np.sqrt(c @ X ** 2)
+    size[size == 0] = 1.0
+    X, pull, b = X / size, pull / size, b * size
+    width = max(float(c @ np.abs(y - X @ b)) / c.sum(), 1e-12)
+    best, least = b, math.inf
+    for step in range(steps + 1):
+        r = y - X @ b
+        value = float(c @ check_loss(r, tau) - pull @ b)
+        if value < least:
+            best, least = b, value
+        w = c / np.hypot(r, width * 0.95 ** step)
+        b = np.linalg.lstsq(X.T @ (X * w[:, None]), X.T @ (w * y + (2 * tau - 1) * c) + 2 * pull, rcond=None)[0]
+    return best / size
+
+
+# Rows that a coefficient needs for an error: non-zero ones in its column, and all rows per coefficient.
+ERROR_ROWS = 10
+
+
+def quantile_errors(df: DataFrame, x: list[Column], y: Column, beta: np.ndarray, tau: float = 0.5) -> np.ndarray:
+    """Standard errors of quantile-regression coefficients; NaN where too few rows tell.
+
+    The sandwich tau (1 - tau) A B A: B sums xx' over rows, A inverts the same sum weighted
+    by the density of residuals at 0, a normal kernel estimate with Hall-Sheather
+    bandwidth.  Columns ``x`` must be independent.  Two passes over the rows; only sums
+    of the model's size and the residuals' quartiles and deviation reach the driver.
+    """
+    p = len(x)
+    residual = y.cast("double")
+    for b, c in zip(beta, x, strict=True):
+        residual = residual - F.lit(float(b)) * c.cast("double")
+    rows = df.select(*[c.cast("double").alias(f"_x{i}") for i, c in enumerate(x)], residual.alias("_r"))
+    n, deviation, quartiles = rows.agg(F.count("*"), F.stddev("_r"),
+                                       F.percentile_approx("_r", [0.25, 0.75], 100_000)).first()
+    none = np.full(p, np.nan)
+    if n < ERROR_ROWS * p:
+        return none
+    q = normal_quantile(tau)
+    reach = n ** (-1 / 3) * normal_quantile(0.975) ** (2 / 3) * (1.5 * float(normal_pdf(q)) ** 2 / (2 * q * q + 1)) ** (1 / 3)
+    if not reach < min(tau, 1 - tau):
+        return none
+    width = (normal_quantile(tau + reach) - normal_quantile(tau - reach)) * min(
+        deviation, (quartiles[1] - quartiles[0]) / 1.34)
+    if width <= 0:
+        return none
+
+    def stat(a):
+        X = a[:, :p]
+        density = normal_pdf(a[:, p] / width) / width
+        return np.concatenate([(X.T @ X).ravel(), (X.T @ (X * density[:, None])).ravel(), (X != 0).sum(0)])
+
+    sums = sum_pass(rows, 2 * p * p + p, stat)
+    B, D = sums[:p * p].reshape(p, p), sums[p * p:2 * p * p].reshape(p, p)
+    scale = np.sqrt(np.diag(B))  # columns of like size keep the inverse exact
+    A = np.linalg.pinv(D / np.outer(scale, scale))
+    errors = np.sqrt(tau * (1 - tau) * np.diag(A @ (B / np.outer(scale, scale)) @ A)) / scale
+    return np.where(sums[2 * p * p:] < ERROR_ROWS, np.nan, errors)
+
+
 def probit_newton(rows: DataFrame, p: int, active: list[int] | None = None, max_iter: int = 30,
                   tol: float = 1e-10) -> dict:
     """Maximum-likelihood probit by Newton steps on the observed information.

@@ -174,3 +174,9 @@ def complete_rows(df: DataFrame, names: list[str]) -> DataFrame:
         e = col(n).isNotNull()
         cond = e if cond is None else cond & e
     return df if cond is None else df.filter(cond)
+
+
+def single_valued(rows: DataFrame, names: list[str]) -> set[str]:
+    """Those of ``names`` that have at most one value; rows must be complete in them."""
+    ends = rows.agg(*[f(col(n)).alias(f"{f.__name__}{i}") for i, n in enumerate(names) for f in (F.min, F.max)]).first()
+    return {n for i, n in enumerate(names) if ends[f"min{i}"] == ends[f"max{i}"]}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import parse_decimal, strip_ws
-from staylens.operators.design import complete_rows
+from staylens.operators.design import complete_rows, single_valued
 from staylens.operators.spec import apply_variable_spec
 from staylens.plans.pipeline_jobs import MAX_NA_RATIO, REGISTRY, RunContext
 from staylens.session import col, run_folder
@@ -76,8 +76,7 @@ def model_user_files(spark: SparkSession, data_path: str, spec_path: str, prefix
     path = run_folder(spark, "user-rows")
     complete_rows(data.select(*[read[n].alias(n) for n in left]), left).write.parquet(path)
     rows = spark.read.parquet(path)
-    ends = rows.agg(*[f(col(n)).alias(f"{f.__name__}{i}") for i, n in enumerate(left) for f in (F.min, F.max)]).first()
-    single = {n for i, n in enumerate(left) if ends[f"min{i}"] == ends[f"max{i}"]}
+    single = single_valued(rows, left)
     status |= {n: "constant" for n in single if role[n] in ("knowledge", "data")}
 
     results = {}

@@ -41,3 +41,10 @@ def test_current_stay_is_the_latest_submission_with_its_nulls(spark):
                                  "KEYCSV long, PKEYCSV long, received_at int, AGE int")
     got = {tuple(r) for r in current_stays(rows).collect()}
     assert got == {(1, 2, 20, None), (2, 4, 10, 8)}
+
+
+def test_current_stays_limit_rows_before_the_shuffle_without_an_aggregate_per_column(spark, small):
+    from staylens.operators.records import current_stays
+    from staylens.sources.tables import load
+    plan = _plan(current_stays(load(spark, small, "stay_detail")))
+    assert "WindowGroupLimit" in plan and "Aggregate" not in plan

@@ -59,3 +59,17 @@ def test_screening_takes_dotted_names_and_text_codes(spark):
                                "y int, `LOS.y` double, code string")
     got = {r["feature"]: r["n"] for r in screen_after_sparse_drop(df, "y", [], ["LOS.y", "code"]).collect()}
     assert got == {"LOS.y": 20, "code": 19}
+
+
+def test_screening_agrees_for_a_response_of_many_values_and_mostly_equal_features(spark):
+    rng = np.random.default_rng(5)
+    n = 400
+    y = rng.permutation(n).astype(float)
+    flag = (rng.random(n) < 0.1 + 0.2 * (y > 200)).astype(float)
+    gaps = np.where(rng.random(n) < 0.1, np.nan, -flag)
+    df = spark.createDataFrame(pd.DataFrame({"y": y, "flag": flag, "gaps": gaps, "same": y}))
+    res = {r["feature"]: r for r in spearman_screen(df, "y", ["flag", "gaps", "same"]).collect()}
+    for f, x in (("flag", flag), ("gaps", gaps)):
+        en, erho, et, _ = _expected(y, x)
+        assert res[f]["n"] == en and abs(res[f]["rho"] - erho) < 1e-12 and abs(res[f]["t"] - et) < 1e-9
+    assert res["same"]["rho"] == 1

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from staylens.llm.common import saved, unit_draw
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 50_000
 PRECISION = 0.95
 
 # Matches of these formats count once they pass ``_valid``.  Possessive repetition and
@@ -113,26 +112,24 @@ def _judged(found: DataFrame) -> DataFrame:
     Good examples are candidates that overlap a valid format of their own kind, and valid
     finds respelled.  Bad ones overlap only another kind, or have digits or a host that
     cannot be right.  Other candidates are no examples, so how common a spelling is does
-    not speak against it.  Trees learn from at most ``SAMPLE`` examples of lowest hash; on a
-    fifth of these, held out, each kind gets the lowest threshold at which ``PRECISION`` of
-    what passes is good.  No leaf holds fewer than 20 examples.
+    not speak against it.  Trees learn from all examples but a fifth, held out, on which each
+    kind gets the lowest threshold at which ``PRECISION`` of what passes is good.  No leaf holds fewer than 20 examples.
     """
     candidates = found.filter("wide").withColumn("plausible", _plausible())
     label = F.when(F.col("same"), 1.0).when(F.col("covered") | ~F.col("plausible"), 0.0)
     columns = ["doc", "start", "kind", "found", "before", "after", "label"]
     examples = candidates.withColumn("label", label).filter("label is not null").select(columns).union(
         _respelled(found.filter("not wide and valid")).withColumn("label", F.lit(1.0)).select(columns))
-    sample = saved(_features(examples).select("doc", "start", "kind", "features", "label")
-                   .orderBy(unit_draw(2, F.col("doc"), F.col("start"), F.col("kind"))).limit(SAMPLE), "examples")
+    examples = saved(_features(examples).select("doc", "start", "kind", "features", "label"), "examples")
     ready = _features(candidates.filter("plausible and not covered"))
     held_out = unit_draw(3, F.col("doc"), F.col("start")) < 0.2
-    learn = sample.filter(~held_out)
+    learn = examples.filter(~held_out)
     seen = {(r["kind"], r["label"]) for r in learn.select("kind", "label").distinct().collect()}
     if len({label for _, label in seen}) < 2:  # nothing speaks against a kind with good examples only
         return ready.filter(F.col("kind").isin([kind for kind, label in seen if label]))
     model = GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=20, seed=1).fit(learn)
     chance = vector_to_array("probability")[1]
-    levels = (model.transform(sample.filter(held_out)).groupBy("kind", F.floor(chance * 50).alias("level"))
+    levels = (model.transform(examples.filter(held_out)).groupBy("kind", F.floor(chance * 50).alias("level"))
               .agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect())
     passes = F.lit(False)
     for kind in KINDS:

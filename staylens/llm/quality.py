@@ -2,47 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.common import saved, unit_draw
-from staylens.llm.text_features import style_features
+from staylens.llm.common import numbered, saved
+from staylens.llm.text_features import STYLE_NAMES, style_features
 
-SAMPLE = 50_000
 PAIRS = 8
 CUTOFF = 0.3
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, penalty: float = 1e-4, rounds: int = 100) -> np.ndarray:
-    """Weights of the Bradley-Terry model in which ``good[i]`` is preferred to ``bad[i]``.
+def preference_sums(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Number, gradient and curvature of the loss of preferences with feature differences ``x``, in one matrix."""
+    total = np.zeros((len(w) + 1, len(w) + 1))
+    p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
+    total[0, 0], total[0, 1:] = len(x), x.T @ p
+    total[1:, 1:] = (x * (p * (1 - p))[:, None]).T @ x
+    return total
+
+
+def least_loss(sums: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = 1e-4, rounds: int = 100) -> np.ndarray:
+    """Weights of the Bradley-Terry model, from ``preference_sums`` over all preferences.
 
     The chance of a preference is the logistic function of the difference of two
     scores, so the model is a logistic regression on feature differences, without an
     intercept.  Newton's method minimises its mean loss plus a small ridge penalty.
     """
-    x, w = good - bad, np.zeros(good.shape[1])
+    w = np.zeros(size)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        gradient = penalty * w - x.T @ p / len(x)
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + penalty * np.eye(len(w))
+        total = sums(w)
+        gradient = penalty * w - total[0, 1:] / total[0, 0]
+        curve = total[1:, 1:] / total[0, 0] + penalty * np.eye(size)
         step = np.linalg.solve(curve, gradient)
-        w -= step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
+        w = w - step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
+def fit_preferences(good: np.ndarray, bad: np.ndarray, penalty: float = 1e-4, rounds: int = 100) -> np.ndarray:
+    """Weights of the model in which ``good[i]`` is preferred to ``bad[i]``; see ``least_loss``."""
+    return least_loss(lambda w: preference_sums(good - bad, w), good.shape[1], penalty, rounds)
+
+
+def _sums_over(pairs: DataFrame, w: np.ndarray) -> np.ndarray:
+    """``preference_sums`` over a table of feature differences ``d``, in one pass that returns sums only."""
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(w) + 1, len(w) + 1))
+        for batch in batches:
+            total += preference_sums(np.stack(batch["d"]).astype(float), w)
+        yield pd.DataFrame({"i": np.arange(total.size), "v": total.ravel()})
+
+    rows = pairs.mapInPandas(part, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).orderBy("i").collect()
+    return np.array([r["v"] for r in rows]).reshape(len(w) + 1, len(w) + 1)
+
+
+def _pairs(known: DataFrame, counts: dict[bool, int], spread: np.ndarray) -> DataFrame:
+    """Each document beside ``PAIRS`` drawn ones of the other label, as differences of scaled features."""
+    ranked = saved(numbered(known, ["id"], "place", sum(counts.values()), ["good"]), "ranked-examples")
+    others = F.when(F.col("good"), counts[False]).otherwise(counts[True])
+    asks = (ranked.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(PAIRS))))
+            .select(F.col("x").alias("own"), (~F.col("good")).alias("good"),
+                    F.pmod(F.xxhash64("good", "place", "k"), others).alias("place")))
+    sign = F.when(F.col("good"), -1.0).otherwise(1.0)
+    scaled = F.transform(F.arrays_zip("own", "x", F.array(*[F.lit(float(v)) for v in spread]).alias("s")),
+                         lambda e: ((e["own"] - e["x"]) / e["s"] * sign).cast("float"))
+    return saved(asks.join(ranked, ["good", "place"]).select(scaled.alias("d")), "preferences")
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """``id_col``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``CUTOFF``) of every document.
 
-    The model learns from labelled documents for which ``learn`` holds: each of at most
-    ``SAMPLE`` of them, those of lowest hash, is paired with ``PAIRS`` documents of the
-    other label.  The learned score is cut at the quantile that parts the labelled
+    The model learns from all labelled documents for which ``learn`` holds: each is paired
+    with ``PAIRS`` documents of the other label.  The learned score is cut at the quantile that parts the labelled
     documents as their labels do, and a logistic curve puts the cut at ``CUTOFF``.
 
     Only the way a text is written counts (see ``style_features``); whole texts are read.  Null,
@@ -57,20 +94,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
     measured = saved(texts.mapInPandas(measure, f"id {docs.schema[id_col].dataType.simpleString()}, x array<float>"),
                      "text-features")
     known = labels.filter(F.col(label_col).isNotNull() & (F.lit(True) if learn is None else learn))
-    known = known.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    sample = (measured.join(known, "id").orderBy(unit_draw(1, F.col("id"))).limit(SAMPLE)
-              .select("label", "x").toPandas())
+    known = known.select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("good"))
+    known = saved(measured.join(known, "id").select("id", "good", "x"), "examples")
+    counts = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     score = F.lit(0.5)
-    if sample["label"].nunique() > 1:
-        x, label = np.stack(sample["x"]).astype(float), sample["label"].to_numpy() > 0
-        centre, spread = x.mean(0), x.std(0) + 1e-6
-        x = (x - centre) / spread
-        random = np.random.default_rng(0)
-        good = np.r_[np.repeat(np.flatnonzero(label), PAIRS), random.choice(np.flatnonzero(label), PAIRS * (~label).sum())]
-        bad = np.r_[random.choice(np.flatnonzero(~label), PAIRS * label.sum()), np.repeat(np.flatnonzero(~label), PAIRS)]
-        weights = fit_preferences(x[good], x[bad])
-        cut = np.quantile(x @ weights, (~label).mean())
-        offset = np.log(CUTOFF / (1 - CUTOFF)) - cut - centre @ (weights / spread)
+    if len(counts) > 1:
+        size = range(len(STYLE_NAMES))
+        spread = np.array(known.agg(*[F.stddev_pop(F.col("x")[i]) for i in size]).first()) + 1e-6
+        pairs = _pairs(known, counts, spread)
+        weights = least_loss(lambda w: _sums_over(pairs, w), len(spread))
+        plain = F.aggregate(F.zip_with("x", F.array(*[F.lit(float(v)) for v in weights / spread]), lambda a, b: a * b),
+                            F.lit(0.0), lambda total, v: total + v)
+        cut = known.agg(F.percentile_approx(plain, counts[False] / sum(counts.values()), 100_000)).first()[0]
+        offset = np.log(CUTOFF / (1 - CUTOFF)) - cut
         raw = F.aggregate(F.zip_with("x", F.array(*[F.lit(float(v)) for v in weights / spread]), lambda a, b: a * b),
                           F.lit(float(offset)), lambda total, v: total + v)
         score = 1 / (1 + F.exp(-raw))

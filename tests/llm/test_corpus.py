@@ -19,6 +19,7 @@ from staylens.llm.mixing import mix_sources, mixture_copies, source_targets
 from staylens.llm.near_copies import Shingler, dart_signature, mark_near_copies
 from staylens.llm.packing import WordEncoder, pack_documents, packing_patterns
 from staylens.llm.private_data import find_private_data
+from staylens.llm import quality
 from staylens.llm.quality import fit_preferences, score_quality
 from staylens.llm.sharding import assign_shards
 from staylens.llm.vectors import link_vectors
@@ -279,3 +280,14 @@ def test_vector_links_equal_all_pairs(spark):
     assert 0.97 * (linked.sum() - len(ids)) <= found <= linked.sum() - len(ids)
     assert all(got[i] == (0, i) for i in range(901, 907))
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_quality_learns_from_all_labelled_documents(spark, monkeypatch):
+    # texts made up for the test
+    docs = spark.range(60).selectExpr("id AS doc_id", "if(id % 3 = 0, 'A calm line of text.', 'BUY!! $$$ 999') || id AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS quality")
+    seen = []
+    pairs = quality._pairs
+    monkeypatch.setattr(quality, "_pairs", lambda *a: seen.append(pairs(*a)) or seen[0])
+    assert score_quality(docs, labels).join(labels, "doc_id").filter("predicted = quality").count() == 60
+    assert seen[0].count() == 60 * quality.PAIRS

@@ -105,7 +105,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
         weights = least_loss(lambda w: _sums_over(pairs, w), len(spread))
         plain = F.aggregate(F.zip_with("x", F.array(*[F.lit(float(v)) for v in weights / spread]), lambda a, b: a * b),
                             F.lit(0.0), lambda total, v: total + v)
-        cut = known.agg(F.percentile_approx(plain, counts[False] / sum(counts.values()), 100_000)).first()[0]
+        # The cut lies between the scores next to the quantile, so that it parts labels that can be parted.
+        bad, n = counts[False], sum(counts.values())
+        low, high = known.agg(F.percentile_approx(plain, [(bad - 0.5) / n, (bad + 0.5) / n], 100_000)).first()[0]
+        cut = low + (high - low) * (1 - bad / n)
         offset = np.log(CUTOFF / (1 - CUTOFF)) - cut
         raw = F.aggregate(F.zip_with("x", F.array(*[F.lit(float(v)) for v in weights / spread]), lambda a, b: a * b),
                           F.lit(float(offset)), lambda total, v: total + v)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.models import survival_forest as SF
 
@@ -105,3 +106,19 @@ def test_left_out_risks_use_other_trees(spark, table):
     held = {k for k, h in keys.items() if all(SF.drawn(np.array([h]).view(np.uint64), t)[0] for t in range(2))}
     risks = forest.risk(table, "KEYCSV", left_out=True)
     assert {r["KEYCSV"] for r in risks.collect()} == set(keys) - held
+
+
+def test_whole_numbers_grow_the_same_trees_in_a_narrow_type(stays):
+    x, time, died = stays
+    samples = [(t, SF.root_of(t), SF.drawn(np.arange(400, dtype=np.uint64), t)) for t in range(3)]
+    wide, narrow = (SF.Growth(3, 2, 5).grown(x[:, [0, 1, 3]].astype(kind), time, died, samples) for kind in (float, np.int8))
+    order = ["tree", "node", "time"]
+    assert wide.sort_values(order).to_numpy().tolist() == narrow.sort_values(order).to_numpy().tolist()
+
+
+def test_a_changed_feature_scores_like_a_changed_row(table):
+    forest = SF.grow_forest(table, FEATURES, "KEYCSV", "days", "died", trees=15)
+    both = {r["KEYCSV"]: r for r in forest.risk(table, "KEYCSV", changes=[(0, 50.0), (1, 1.0)]).collect()}
+    for name, column, value in (("risk_1", "a", 50.0), ("risk_2", "b", 1.0)):
+        changed = forest.risk(table.withColumn(column, F.lit(value)), "KEYCSV").collect()
+        assert {r["KEYCSV"]: r["risk_0"] for r in changed} == pytest.approx({k: r[name] for k, r in both.items()}, abs=1e-7)

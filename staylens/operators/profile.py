@@ -1,14 +1,20 @@
 """Column profiles of wide stay tables: missingness, cardinality, frequencies, code coverage.
 
 Wide profiles use one aggregate over all columns (missingness, approximate
-distinct counts) or an unpivot to (column, value) followed by a distinct,
-which Spark pre-aggregates inside each map task before the shuffle.
+distinct counts) or the distinct (column, value) pairs, of which each Arrow
+batch leaves only its own distinct ones before they are compared over all rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions.columns import slot_columns, strip_ws
 from staylens.session import col
@@ -34,11 +40,19 @@ def _as_text(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def cardinality_profile(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column; text compares exactly; all-null columns give 0."""
-    text, alias = _as_text(df)
-    long = text.unpivot([], alias, "_i", "v").filter(F.col("v").isNotNull())
+    # Whole numbers differ exactly when their texts do, so they become text after their repeats are gone.
+    plain = [col(f.name) if isinstance(f.dataType, T.IntegralType) else col(f.name).cast("string") for f in df.schema.fields]
+
+    def values(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        batches = iter(batches)
+        while held := [[column.unique() for column in batch.columns] for batch in islice(batches, 16)]:
+            found = [pa.chunked_array(parts).unique().drop_null().cast(pa.string()) for parts in zip(*held, strict=True)]
+            places = pa.array(np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found]))
+            yield pa.record_batch([places, pa.concat_arrays(found)], names=["_i", "v"])
+
+    long = df.select(*[c.alias(f"_c{i}") for i, c in enumerate(plain)]).mapInArrow(values, "_i int, v string")
     counts = long.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("n_distinct"))
-    labels = df.sparkSession.createDataFrame([(a, c) for a, c in zip(alias, df.columns)],
-                                             "_i string, column string")
+    labels = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "_i int, column string")
     return (F.broadcast(labels).join(counts, "_i", "left")
             .select("column", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 

@@ -48,3 +48,12 @@ def test_current_stays_limit_rows_before_the_shuffle_without_an_aggregate_per_co
     from staylens.sources.tables import load
     plan = _plan(current_stays(load(spark, small, "stay_detail")))
     assert "WindowGroupLimit" in plan and "Aggregate" not in plan
+
+
+def test_wide_stays_are_sorted_apart_from_their_scan(spark, small):
+    from staylens.plans.stays import StayData
+    current = StayData(spark, small).current
+    rows = current.select(*current.columns[:40])
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert " Sort [" in plan and ") Sort [" not in plan

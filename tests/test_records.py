@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from staylens.operators.cohort import wide_code_sets
 from staylens.operators.icu import coerce_numbers, coercion_report, link_icu_stays, status_flags
 from staylens.operators.profile import cardinality_profile, code_slot_coverage, frequency_table, missing_profile
 from staylens.operators.records import (CORE_SCHEMA, current_stays, ingest_stay_core, resubmission_changes,
@@ -85,3 +87,16 @@ def test_profiles_of_a_small_table(spark):
     assert _rows(code_slot_coverage(df)) == [("E1", 1, 2), ("E2", 2, 2)]
     assert _rows(frequency_table(df, "DX2")) == [("E2", 2, 0.5), (None, 2, 0.5)]
     assert _rows(variable_list(df))[3] == (4, "a.b", "string")
+
+
+def test_secondary_codes_come_from_the_row_itself(spark):
+    slots = "KEYCSV long, DX1 string, DX2 string, DX3 string, DXCCS1 int, DXCCS2 int, DXCCS3 int, PRCCS1 int, PRCCS2 int"
+    stays = spark.createDataFrame([(1, "a", " b\t", "c", 9, 7, 3, 5, None), (2, "b", None, "x", 1, 4, 4, None, 6),
+                                   (3, "b", "b", "b", 1, None, None, None, None)], slots)
+    crosswalk = spark.createDataFrame([("b", 20), ("b", 10), ("c", 20), ("c", 5), ("a", 1), ("x", None), ("b", 10)],
+                                      "ICD9CM string, CC int")
+    sets = wide_code_sets(stays, crosswalk)
+    assert {tuple(r) for r in sets.select("KEYCSV", *[F.col(f).cast("string") for f in ("DXCCS", "PRCCS", "CC")]).collect()} == {
+        (1, "[3, 7]", "[]", "[5, 10, 20]"), (2, "[4]", "[6]", "[]"), (3, "[]", "[]", "[10, 20]")}
+    # Stays are not exchanged to gather their codes.
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
